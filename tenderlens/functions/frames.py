@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,20 @@ def combine_single_rows(*frames: DataFrame) -> DataFrame:
     for frame in frames:
         cols.extend(c for c in frame.columns if c not in cols)
     return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
+def top_ranked(df: DataFrame, value_col: str, k: int, rank_name: str = "rank") -> DataFrame:
+    """Rows whose descending rank of ``value_col`` is at most ``k`` (ties kept), with the rank.
+
+    The k-th largest value comes from a distributed top-k (each partition keeps
+    k rows); only rows at or above it are ranked, so the window sees about k
+    rows instead of the whole frame. A row's rank is one plus the number of
+    rows with a larger value, and all of those pass the same filter.
+    """
+    kth = df.where(F.col(value_col).isNotNull()).orderBy(F.desc(value_col)).limit(k) \
+        .agg(F.min(value_col).alias("_kth")).first()["_kth"]
+    if kth is None:
+        return df.limit(0).withColumn(rank_name, F.lit(None).cast("int"))
+    candidates = df.where(F.col(value_col) >= F.lit(kth))
+    ranked = candidates.withColumn(rank_name, F.rank().over(Window.orderBy(F.desc(value_col))))
+    return ranked.where(F.col(rank_name) <= k)
