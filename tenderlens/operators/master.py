@@ -73,29 +73,34 @@ def build_master(awards: DataFrame, awards_suppliers: DataFrame, tenders: DataFr
 def _previous_supplier_dates(t: DataFrame) -> DataFrame:
     """Days since the supplier's previous row by tender date, per row.
 
-    Rows are split by (supplier, day): the previous date inside a day comes
-    from a window over that day's rows, and for the first row of a day from
-    the latest date of the supplier's previous active day, found by a window
-    over the per-day maxima (one row per active day). A supplier with a third
-    of all rows is therefore spread over its active days.
+    Rows sharing a supplier and an exact tender date are ties and get 0, as do
+    a supplier's first row and rows without supplier or date. Otherwise the
+    gap is the whole days since the supplier's latest earlier date.
+
+    The work runs on distinct (supplier, date) pairs, split by day: the
+    previous date inside a day comes from a window over that day's dates, and
+    for the first date of a day from the latest date of the supplier's
+    previous active day (a window over one row per active day). A supplier
+    with a third of all rows is therefore spread over its active days.
     """
     day = F.floor(F.unix_micros("tender_date") / DAY_MICROS)
-    dated = t.where(F.col("supplier_name").isNotNull() & F.col("tender_date").isNotNull())
-    undated = t.where(F.col("supplier_name").isNull() | F.col("tender_date").isNull())
-
-    dated = dated.withColumn("_day", day)
+    pairs = (t.where(F.col("supplier_name").isNotNull() & F.col("tender_date").isNotNull())
+             .groupBy("supplier_name", "tender_date").agg(F.count("*").alias("_k"))
+             .withColumn("_day", day))
     in_day = Window.partitionBy("supplier_name", "_day").orderBy("tender_date")
-    dated = dated.withColumn("_prev", F.lag("tender_date").over(in_day))
-    day_max = dated.groupBy("supplier_name", "_day").agg(F.max("tender_date").alias("_day_max"))
+    pairs = pairs.withColumn("_prev", F.lag("tender_date").over(in_day))
+    day_max = pairs.groupBy("supplier_name", "_day").agg(F.max("tender_date").alias("_day_max"))
     by_day = Window.partitionBy("supplier_name").orderBy("_day")
     day_prev = day_max.select("supplier_name", "_day",
                               F.lag("_day_max").over(by_day).alias("_prev_day_max"))
-    dated = dated.join(day_prev, ["supplier_name", "_day"], "left")
+    pairs = pairs.join(day_prev, ["supplier_name", "_day"], "left")
     prev = F.coalesce("_prev", "_prev_day_max")
     gap = F.floor((F.unix_micros("tender_date") - F.unix_micros(prev)) / DAY_MICROS)
-    dated = dated.withColumn("days_since_supplier_last",
-                             F.coalesce(gap, F.lit(0)).cast("int")).drop("_day", "_prev", "_prev_day_max")
-    return dated.unionByName(undated.withColumn("days_since_supplier_last", F.lit(0)))
+    pairs = pairs.select("supplier_name", "tender_date", F.when(F.col("_k") > 1, F.lit(0))
+                         .otherwise(F.coalesce(gap, F.lit(0))).cast("int").alias("days_since_supplier_last"))
+    out = t.join(pairs, ["supplier_name", "tender_date"], "left")
+    return out.withColumn("days_since_supplier_last",
+                          F.coalesce("days_since_supplier_last", F.lit(0)).cast("int"))
 
 
 def master_features(t: DataFrame, cap_value: float | None = None) -> DataFrame:

@@ -58,3 +58,17 @@ def materialize(df: DataFrame) -> DataFrame:
     out = df.persist()
     out.count()
     return out
+
+
+OUTPUT_CONF = "tenderlens.output.dir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Folder for job outputs: ``tenderlens.output.dir``, else under the checkpoint folder."""
+    conf = spark.conf.get(OUTPUT_CONF, None)
+    if conf:
+        return conf.rstrip("/")
+    ckpt = checkpoint_dir(spark)
+    if ckpt:
+        return ckpt.rstrip("/") + "/tenderlens-output"
+    raise RuntimeError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder for job outputs")
