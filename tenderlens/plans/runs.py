@@ -290,3 +290,71 @@ def run_timing_advice(spark, data_dir):
 
 def run_policy_brief(spark, data_dir):
     return advise.policy_brief(_register(spark, data_dir))
+
+
+# Incremental jobs ------------------------------------------------------------
+
+def run_streaming_rule_flags(spark, data_dir):
+    from tenderlens.session import output_root
+    from tenderlens.streaming import incremental as inc
+    return inc.streaming_rule_flags(spark, data_dir,
+                                    inc.state_dir_for(output_root(spark), "rule_flags", data_dir))
+
+
+def run_streaming_quarterly_spend(spark, data_dir):
+    from tenderlens.session import output_root
+    from tenderlens.streaming import incremental as inc
+    return inc.streaming_quarterly_spend(spark, data_dir,
+                                         inc.state_dir_for(output_root(spark), "quarterly_spend", data_dir))
+
+
+# Scheduled jobs --------------------------------------------------------------
+
+def _out(spark):
+    from tenderlens.session import output_root
+    return output_root(spark)
+
+
+def run_load_staging_tables(spark, data_dir):
+    from tenderlens.plans import jobs
+    return jobs.load_staging_tables(spark, data_dir, f"{_out(spark)}/staging")
+
+
+def run_staging_row_counts(spark, data_dir):
+    from tenderlens.plans import jobs
+    staging = f"{_out(spark)}/staging"
+    jobs.load_staging_tables(spark, data_dir, staging)
+    return jobs.staging_row_counts(spark, staging)
+
+
+def run_anomaly_refresh(spark, data_dir):
+    from tenderlens.plans import jobs
+    return jobs.anomaly_refresh(spark, data_dir, _out(spark))
+
+
+def run_matrix_refresh(spark, data_dir):
+    from tenderlens.plans import jobs
+    return jobs.matrix_refresh(spark, data_dir, _out(spark))
+
+
+def run_full_refresh(spark, data_dir):
+    from tenderlens.plans import jobs
+    return jobs.full_refresh(spark, data_dir, _out(spark))
+
+
+def run_report_workbook_tables(spark, data_dir):
+    from tenderlens.plans import jobs
+    return jobs.report_workbook_tables(spark, data_dir, _out(spark))
+
+
+def run_sample_rows(spark, data_dir):
+    from tenderlens.operators.features import sample_rows
+    return sample_rows(ctx.features_view(spark, data_dir)).select(
+        "ocid", "award_id", "supplier_name", "contract_value")
+
+
+def run_synthetic_master(spark, data_dir):
+    """As many synthetic rows as the export has awards."""
+    from tenderlens.operators.synthetic import synthetic_master
+    n = ctx.raw(spark, data_dir, "awards").count()
+    return synthetic_master(spark, n)
