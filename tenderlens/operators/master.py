@@ -173,3 +173,82 @@ def extended_features(f: DataFrame) -> DataFrame:
            .join(buyer_cat, ["buyer_name", "category"], "left")
            .join(supplier_cat, ["supplier_name", "category"], "left"))
     return out
+
+
+# DuckDB statement of the conformed rows over the raw tables (an independent
+# check of build_master). Title case: every run of letters gets an upper-case
+# first letter and lower-case rest.
+_TOKEN_NULL = "CASE WHEN {c} IN ('nan', 'NaT', '') THEN NULL ELSE {c} END"
+_TITLE = ("array_to_string(list_transform(regexp_extract_all({c}, '\\p{{L}}+|[^\\p{{L}}]+'), "
+          "lambda x: upper(x[1]) || lower(x[2:])), '')")
+
+CONFORMED_ROWS_SQL = f"""
+WITH a AS (
+  SELECT id AS award_id, main_ocid AS ocid, value_amount AS award_value
+  FROM awards WHERE value_amount > 0),
+s AS (
+  SELECT awards_id, {_TOKEN_NULL.format(c='name')} AS supplier_name FROM awards_suppliers),
+m AS (
+  SELECT ocid, {_TOKEN_NULL.format(c='buyer_name')} AS buyer_name,
+         timezone('UTC', date) AS tender_date,
+         {_TOKEN_NULL.format(c='tender_province')} AS p,
+         {_TOKEN_NULL.format(c='tender_mainprocurementcategory')} AS cat,
+         {_TOKEN_NULL.format(c='tender_procurementmethod')} AS meth
+  FROM tenders),
+c AS (
+  SELECT main_ocid AS ocid, value_amount AS cv, period_durationindays AS days
+  FROM contracts WHERE value_amount > 0),
+j AS (
+  SELECT a.ocid, a.award_id, a.award_value, s.supplier_name, m.buyer_name, m.tender_date,
+         {_TITLE.format(c='trim(m.p)')} AS province,
+         CASE lower(trim(m.cat)) WHEN 'works' THEN 'Works' WHEN 'goods' THEN 'Goods'
+              WHEN 'services' THEN 'Services' ELSE 'Unknown' END AS category,
+         coalesce(lower(trim(m.meth)), 'unknown') AS method,
+         CAST(coalesce(c.cv, a.award_value) AS DECIMAL(18,2)) AS contract_value,
+         CAST(coalesce(c.days, 0) AS INTEGER) AS duration_days
+  FROM a LEFT JOIN s ON s.awards_id = a.award_id
+  JOIN m ON m.ocid = a.ocid AND m.p IS NOT NULL
+  LEFT JOIN c ON c.ocid = a.ocid)
+SELECT * FROM j WHERE duration_days > 0 OR contract_value > 500000
+"""
+
+# DuckDB statement of the feature rows (an independent check of master_features).
+MASTER_FEATURES_SQL = f"""
+WITH t AS ({CONFORMED_ROWS_SQL}),
+sup AS (SELECT supplier_name, count(*) AS n FROM t WHERE supplier_name IS NOT NULL GROUP BY 1),
+buy AS (SELECT buyer_name, avg(CAST(contract_value AS DOUBLE)) AS bm,
+               stddev_samp(CAST(contract_value AS DOUBLE)) AS bs, count(DISTINCT ocid) AS bc
+        FROM t WHERE buyer_name IS NOT NULL GROUP BY 1),
+cap AS (SELECT quantile_cont(CAST(contract_value AS DOUBLE), 0.995) AS cap FROM t),
+dd AS (SELECT supplier_name, tender_date, count(*) AS k FROM t
+       WHERE supplier_name IS NOT NULL AND tender_date IS NOT NULL GROUP BY 1, 2),
+dp AS (SELECT supplier_name, tender_date, k,
+              lag(tender_date) OVER (PARTITION BY supplier_name ORDER BY tender_date) AS prev FROM dd),
+f AS (
+  SELECT t.*, CAST(year(t.tender_date) AS INTEGER) AS year, CAST(month(t.tender_date) AS INTEGER) AS month,
+         CAST(quarter(t.tender_date) AS INTEGER) AS quarter
+  FROM t)
+SELECT f.ocid, f.award_id, f.supplier_name, f.buyer_name, f.province, f.category, f.method,
+       f.tender_date, f.contract_value, f.duration_days, f.year, f.month, f.quarter,
+       CAST(coalesce(f.month = 8, false) AS INTEGER) AS is_peak_month,
+       CAST(coalesce(f.quarter = 4, false) AS INTEGER) AS is_year_end_quarter,
+       CAST(f.duration_days > 0 AS INTEGER) AS has_contract,
+       f.duration_days / 365.25 AS duration_years,
+       CASE WHEN f.duration_days <= 0 THEN NULL WHEN f.duration_days <= 90 THEN '<3mo'
+            WHEN f.duration_days <= 180 THEN '3-6mo' WHEN f.duration_days <= 365 THEN '6-12mo'
+            WHEN f.duration_days <= 730 THEN '1-2yr' WHEN f.duration_days <= 1095 THEN '2-3yr'
+            ELSE '>3yr' END AS duration_band,
+       f.province || '_Q' || CAST(f.quarter AS VARCHAR) AS province_quarter,
+       f.province || '_' || f.category || '_Q' || CAST(f.quarter AS VARCHAR) AS prov_cat_q,
+       sup.n AS supplier_prior_awards, CAST(coalesce(sup.n = 1, false) AS INTEGER) AS is_new_supplier,
+       buy.bm AS buyer_mean, buy.bs AS buyer_std, buy.bc AS buyer_count,
+       CAST(CASE WHEN dp.k IS NULL OR dp.k > 1 OR dp.prev IS NULL THEN 0
+                 ELSE (epoch_us(f.tender_date) - epoch_us(dp.prev)) // 86400000000 END AS INTEGER)
+         AS days_since_supplier_last,
+       least(CAST(f.contract_value AS DOUBLE), (SELECT cap FROM cap)) AS contract_value_capped,
+       ln(1 + least(CAST(f.contract_value AS DOUBLE), (SELECT cap FROM cap))) AS log_value
+FROM f
+LEFT JOIN sup ON sup.supplier_name = f.supplier_name
+LEFT JOIN buy ON buy.buyer_name = f.buyer_name
+LEFT JOIN dp ON dp.supplier_name = f.supplier_name AND dp.tender_date = f.tender_date
+"""
