@@ -237,3 +237,68 @@ CLEANERS = {
     "tender_documents": clean_tender_documents,
     "contract_documents": clean_contract_documents,
 }
+
+
+# DuckDB statements of the simple cleaning jobs (independent checks).
+def _tok(c: str) -> str:
+    return f"CASE WHEN trim({c}) IN ('nan', 'NaT', '') THEN NULL ELSE {c} END"
+
+
+CLEAN_AWARDS_SQL = f"""
+SELECT id, main_ocid, timezone('UTC', date) AS date, value_amount, {_tok('status')} AS status,
+       {_tok('description')} AS description
+FROM (SELECT {_tok('id')} AS id, {_tok('main_ocid')} AS main_ocid, date, value_amount, status, description
+      FROM awards)
+WHERE {_tok('description')} IS NOT NULL"""
+
+CLEAN_AWARDS_SUPPLIERS_SQL = f"""
+SELECT {_tok('awards_id')} AS awards_id, {_tok('id')} AS id, {_tok('name')} AS name FROM awards_suppliers"""
+
+CLEAN_TENDERERS_SQL = f"""
+SELECT {_tok('main_ocid')} AS main_ocid,
+       regexp_replace(coalesce({_tok('tender_id')}, ''), '\\.0$', '') AS tender_id,
+       {_tok('id')} AS id, {_tok('name')} AS name
+FROM tender_tenderers WHERE {_tok('name')} IS NOT NULL"""
+
+CLEAN_PARTIES_SQL = f"""
+SELECT {_tok('id')} AS id, {_tok('main_ocid')} AS main_ocid, {_tok('name')} AS name,
+       {_tok('roles')} AS roles, {_tok('contactpoint_name')} AS contactpoint_name,
+       {_tok('contactpoint_email')} AS contactpoint_email,
+       {_tok('contactpoint_telephone')} AS contactpoint_telephone
+FROM parties
+WHERE {_tok('contactpoint_name')} IS NOT NULL AND {_tok('contactpoint_telephone')} IS NOT NULL"""
+
+
+def _date_sql(c: str) -> str:
+    a = f"CAST(regexp_extract({c}, '^(\\d{{1,2}})/(\\d{{1,2}})/(\\d{{4}})$', 1) AS INTEGER)"
+    b = f"CAST(regexp_extract({c}, '^(\\d{{1,2}})/(\\d{{1,2}})/(\\d{{4}})$', 2) AS INTEGER)"
+    y = f"CAST(regexp_extract({c}, '^(\\d{{1,2}})/(\\d{{1,2}})/(\\d{{4}})$', 3) AS INTEGER)"
+    slash = (f"CASE WHEN regexp_matches({c}, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}$') THEN "
+             f"try_strptime(printf('%04d-%02d-%02d', {y}, CASE WHEN {a} <= 12 THEN {a} ELSE {b} END, "
+             f"CASE WHEN {a} <= 12 THEN {b} ELSE {a} END), '%Y-%m-%d') END")
+    ts = (f"coalesce(CASE WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z$') "
+          f"THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%SZ') END, "
+          f"CASE WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}$') "
+          f"THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END, "
+          f"CASE WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_strptime({c}, '%Y-%m-%d') END, "
+          f"{slash})")
+    return f"CASE WHEN year({ts}) = 1 THEN NULL ELSE CAST({ts} AS TIMESTAMP) END"
+
+
+CLEAN_CONTRACTS_SQL = f"""
+SELECT * FROM (
+  SELECT id, main_ocid, main_id, awardid, title, value_amount, period_durationindays,
+         {_date_sql('period_startdate')} AS period_startdate, {_date_sql('period_enddate')} AS period_enddate,
+         {_date_sql('period_maxextentdate')} AS period_maxextentdate, {_date_sql('datesigned')} AS datesigned
+  FROM contracts WHERE title IS NOT NULL AND title <> 'nan')
+WHERE period_startdate IS NOT NULL AND period_enddate IS NOT NULL AND period_maxextentdate IS NOT NULL"""
+
+CLEAN_TENDER_DOCUMENTS_SQL = f"""
+SELECT id, main_ocid, documenttype, title, description, url, format,
+       {_date_sql('datepublished')} AS datepublished, {_date_sql('datemodified')} AS datemodified
+FROM tender_documents"""
+
+CLEAN_CONTRACT_DOCUMENTS_SQL = f"""
+SELECT id, main_ocid, contract_id, documenttype, title, description, url, format,
+       {_date_sql('datepublished')} AS datepublished
+FROM contract_documents"""
