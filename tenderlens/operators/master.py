@@ -44,7 +44,7 @@ def build_master(awards: DataFrame, awards_suppliers: DataFrame, tenders: DataFr
                      F.col("value_amount").alias("award_value")))
     supplier = awards_suppliers.select(F.col("awards_id").alias("award_id"),
                                        null_tokens("name").alias("supplier_name"))
-    tender = (tenders.select(
+    tender = (tenders.where(F.col("tender_province").isNotNull()).select(
         "ocid",
         null_tokens("buyer_name").alias("buyer_name"),
         F.col("date").alias("tender_date"),
