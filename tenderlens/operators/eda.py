@@ -267,3 +267,20 @@ def approx_distinct_counts(t: DataFrame, bids: DataFrame, rsd: float = 0.01) ->
                .groupBy("province").agg(F.approx_count_distinct("name", rsd).alias("bidders")))
     return left.join(bidders, "province", "left").select(
         "province", "tenders", "suppliers", F.coalesce("bidders", F.lit(0)).alias("bidders"))
+
+
+def _features_sql() -> str:
+    from tenderlens.operators.master import MASTER_FEATURES_SQL
+    return MASTER_FEATURES_SQL
+
+
+# DuckDB statement of the dashboard series over the raw tables (an independent check).
+DASHBOARD_OVERVIEW_SQL = f"""
+WITH f AS ({_features_sql()})
+SELECT 'province_spend' AS series, province AS label, CAST(NULL AS INTEGER) AS sort_key,
+       CAST(round(CAST(sum(contract_value) / 1000000000 AS DECIMAL(38,12)), 3) AS DOUBLE) AS value
+FROM f WHERE province IS NOT NULL GROUP BY province
+UNION ALL
+SELECT 'monthly_tenders', strftime(min(tender_date), '%b'), CAST(month AS INTEGER),
+       CAST(count(DISTINCT ocid) AS DOUBLE)
+FROM f WHERE tender_date IS NOT NULL GROUP BY month"""
