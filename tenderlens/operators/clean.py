@@ -48,6 +48,11 @@ class CleanReport:
                  self.rows_dropped_by_column, self.filled_columns, self.untouched_columns)
 
 
+def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Lower-case every column name (exports differ in header case)."""
+    return df.toDF(*[c.lower() for c in df.columns])
+
+
 def tokens_to_null(df: DataFrame, trim: bool) -> DataFrame:
     """Turn 'nan', 'NaT' and '' into nulls in every text column."""
     return df.select(*[

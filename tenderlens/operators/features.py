@@ -99,6 +99,20 @@ def feature_matrix(t: DataFrame, encoders: FeatureEncoders | None = None) -> Dat
     return enc.transform(t)
 
 
+def one_hot(df: DataFrame, column: str, values, drop_first: bool = True) -> DataFrame:
+    """0/1 indicator columns ``<column>_<value>`` for the given values.
+
+    ``values`` is the known level list (e.g. a fitted label list); with
+    ``drop_first`` the first level in sorted order is the baseline and gets no
+    column. A null matches no level.
+    """
+    levels = sorted(v for v in values if v is not None)
+    if drop_first:
+        levels = levels[1:]
+    return df.select("*", *[F.coalesce((F.col(column) == v).cast("int"), F.lit(0)).alias(f"{column}_{v}")
+                            for v in levels])
+
+
 def _row_hash(df: DataFrame, seed: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed)), F.lit(_BUCKETS))
 

@@ -252,3 +252,9 @@ LEFT JOIN sup ON sup.supplier_name = f.supplier_name
 LEFT JOIN buy ON buy.buyer_name = f.buyer_name
 LEFT JOIN dp ON dp.supplier_name = f.supplier_name AND dp.tender_date = f.tender_date
 """
+
+
+def write_conformed_rows(t: DataFrame, path: str) -> None:
+    """Write conformed rows as a table partitioned by tender year (replacing it)."""
+    (t.withColumn("tender_year", F.year("tender_date"))
+     .write.mode("overwrite").partitionBy("tender_year").parquet(path))
