@@ -59,7 +59,9 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, names, by=(),
                      "_lo", "_hi", F.lit(0).cast("long").alias("_below"),
                      F.col("_n").alias("_cnt"),
                      F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("_val")))
-    state = materialize(state)
+    # One aggregation deep: persisting is enough (Spark rebuilds lost blocks);
+    # refinement passes below cut their growing lineage with a checkpoint.
+    state = state.persist()
 
     for _ in range(max_passes):
         wide = state.where(F.col("_val").isNull() & (F.col("_cnt") > exact_limit))
