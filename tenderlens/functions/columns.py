@@ -152,7 +152,3 @@ def format_rand(v, space: bool = False) -> Column:
             .when(v >= 1e6, F.format_string(r + "%.2fM", round_half_up(v / 1e6, 2)))
             .when(v >= 1e3, F.format_string(r + "%.1fK", round_half_up(v / 1e3, 1)))
             .otherwise(F.format_string(r + "%,.0f", round_half_up(v, 0))))
-
-
-def millions_text(v) -> Column:
-    return F.format_string("%.0f", round_half_up(col_(v), 0))

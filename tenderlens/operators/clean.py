@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DecimalType, NumericType, StringType,
                                TimestampType)
 
-from tenderlens.functions.columns import null_tokens, parse_date_text, strip_float_suffix
+from tenderlens.functions.columns import NULL_TOKENS, null_tokens, parse_date_text, strip_float_suffix
 from tenderlens.operators.quantiles import exact_quantiles
 
 log = logging.getLogger(__name__)
@@ -229,7 +229,14 @@ def clean_contract_documents(docs: DataFrame) -> DataFrame:
 
 def datemodified_missing_share(docs: DataFrame) -> DataFrame:
     """Share of contract documents without a modification date (before removal)."""
-    return docs.agg((F.count_if(F.col("datemodified").isNull()) / F.count("*")).alias("missing_share"))
+    missing = F.col("datemodified").isNull() | F.col("datemodified").isin(*NULL_TOKENS)
+    return docs.agg((F.count_if(missing) / F.count("*")).alias("missing_share"))
+
+
+def remaining_nulls(df: DataFrame) -> DataFrame:
+    """Rows and null cells left in a cleaned table (one aggregation)."""
+    return df.agg(F.count("*").alias("rows"),
+                  sum((F.count("*") - F.count(F.col(c)) for c in df.columns), F.lit(0)).alias("null_cells"))
 
 
 CLEANERS = {
