@@ -46,3 +46,21 @@ def test_metrics(spark):
                                "model string, target double, prediction double")
     r = fc.regression_metrics(df).first()
     assert r.n == 3 and r.mae_log == pytest.approx(0.3333) and r.r2_log == pytest.approx(0.5)
+
+
+def test_stacking_and_cv_with_cheap_members(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 2))
+    y = 2 * x[:, 0] - x[:, 1] + rng.normal(scale=0.1, size=400)
+    df = spark.createDataFrame([(float(a), float(b), float(t)) for (a, b), t in zip(x, y)],
+                               "a double, b double, target double")
+    fitters = {"r10": lambda d: fc.fit_ridge(d, ["a", "b"], alpha=10.0),
+               "r1": lambda d: fc.fit_ridge(d, ["a", "b"], alpha=1.0)}
+    folds = fc.fit_folds(df, fitters, folds=5, parallelism=4)
+    stacked = fc.fit_stacking(df, fitters, fold_fits=folds, meta=fc.ForestParams(num_trees=10, max_depth=3))
+    pred = fc.predict(stacked, df)
+    assert pred.where("prediction IS NULL OR isnan(prediction)").count() == 0
+    assert fc.r2_value(pred) > 0.8
+    cv = {r.model: r for r in fc.cross_validate(df, fitters, fold_fits=folds, ensemble_of=("r10", "r1")).collect()}
+    assert set(cv) == {"r10", "r1", "ensemble"} and all(r.folds == 5 and r.cv_r2_std >= 0 for r in cv.values())
+    assert cv["r1"].cv_r2_mean > 0.9
