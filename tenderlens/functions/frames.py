@@ -36,3 +36,9 @@ def top_ranked(df: DataFrame, value_col: str, k: int, rank_name: str = "rank") -
     candidates = df.where(F.col(value_col) >= F.lit(kth))
     ranked = candidates.withColumn(rank_name, F.rank().over(Window.orderBy(F.desc(value_col))))
     return ranked.where(F.col(rank_name) <= k)
+
+
+def select_present(df: DataFrame, columns) -> DataFrame:
+    """Project the listed columns that exist, in the listed order."""
+    present = set(df.columns)
+    return df.select(*[c for c in columns if c in present])

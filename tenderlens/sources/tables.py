@@ -56,3 +56,14 @@ class TableSet:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
+
+
+def register_views(spark: SparkSession, data_dir: str, names=None) -> list[str]:
+    """Register each raw table of ``data_dir`` as a temporary view for ``spark.sql``."""
+    from tenderlens.schemas import RAW_SCHEMAS
+    registered = []
+    for name in names or RAW_SCHEMAS:
+        if os.path.exists(table_path(data_dir, name)) or "://" in data_dir:
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+            registered.append(name)
+    return registered
