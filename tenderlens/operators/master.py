@@ -258,3 +258,18 @@ def write_conformed_rows(t: DataFrame, path: str) -> None:
     """Write conformed rows as a table partitioned by tender year (replacing it)."""
     (t.withColumn("tender_year", F.year("tender_date"))
      .write.mode("overwrite").partitionBy("tender_year").parquet(path))
+
+
+# DuckDB statement of the extended features (an independent check).
+EXTENDED_FEATURES_SQL = f"""
+WITH f AS ({MASTER_FEATURES_SQL}),
+bc AS (SELECT buyer_name, category, count(DISTINCT ocid) AS n FROM f
+       WHERE buyer_name IS NOT NULL GROUP BY 1, 2),
+sc AS (SELECT supplier_name, category, count(*) AS n FROM f WHERE supplier_name IS NOT NULL GROUP BY 1, 2)
+SELECT f.ocid, f.award_id, f.supplier_name, f.buyer_name, f.category, f.month, f.quarter,
+       sin(2 * pi() * f.month / 12) AS month_sin, cos(2 * pi() * f.month / 12) AS month_cos,
+       sin(2 * pi() * f.quarter / 4) AS quarter_sin, cos(2 * pi() * f.quarter / 4) AS quarter_cos,
+       bc.n AS buyer_category_tenders, sc.n AS supplier_category_awards
+FROM f
+LEFT JOIN bc ON bc.buyer_name = f.buyer_name AND bc.category = f.category
+LEFT JOIN sc ON sc.supplier_name = f.supplier_name AND sc.category = f.category"""

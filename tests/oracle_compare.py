@@ -57,7 +57,8 @@ def _rows(df: pd.DataFrame, columns) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 4) if isinstance(v, float) else str(v)) for v in row)
+    return tuple((0, "") if v is None else (1, str(round(v, 4) + 0.0) if isinstance(v, float) else str(v))
+                 for v in row)
 
 
 def _close(a, b, rel=1e-6, abs_=1e-6) -> bool:
