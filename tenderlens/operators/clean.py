@@ -314,3 +314,66 @@ CLEAN_CONTRACT_DOCUMENTS_SQL = f"""
 SELECT id, main_ocid, contract_id, documenttype, title, description, url, format,
        {_date_sql('datepublished')} AS datepublished
 FROM contract_documents"""
+
+
+def _clean_tenders_sql() -> str:
+    """DuckDB statement of clean_tenders, with the null policy unrolled per column.
+
+    Column j's decision is taken on the rows kept by the decisions of the
+    columns before it, exactly as the sequential policy reads.
+    """
+    from tenderlens.schemas import RAW_SCHEMAS
+
+    fields = RAW_SCHEMAS["tenders"].fields
+    cols = [f.name for f in fields]
+    types = {f.name: f.dataType for f in fields}
+
+    def first(c):
+        if isinstance(types[c], StringType):
+            return f"CASE WHEN {c} IN ('nan', 'NaT', '') THEN NULL ELSE {c} END AS {c}"
+        if isinstance(types[c], TimestampType):
+            return f"timezone('UTC', {c}) AS {c}"
+        return c
+
+    ctes = [f"t0 AS (SELECT {', '.join(first(c) for c in cols)} FROM tenders)",
+            "sh AS (SELECT count(*) AS n, " + ", ".join(
+                f"CAST(count(*) - count({c}) AS DOUBLE) / nullif(count(*), 0) AS s_{c}" for c in cols) + " FROM t0)"]
+    kept = ["TRUE"]
+    for c in cols:
+        cond = " AND ".join(kept)
+        candidate = f"(SELECT s_{c} FROM sh) > 0 AND (SELECT s_{c} FROM sh) <= {SPARSE_COLUMN_SHARE}"
+        share = f"CAST(count(*) - count({c}) AS DOUBLE) / nullif(count(*), 0)"
+        ctes.append(f"d_{c} AS (SELECT coalesce({candidate} AND {share} < {DROP_ROWS_BELOW}, FALSE) AS d, "
+                    f"coalesce({candidate} AND {share} >= {FILL_FROM} AND {share} < {SPARSE_COLUMN_SHARE}, FALSE) AS f, "
+                    + _median_sql(c, types[c]) + f" AS m FROM t0 WHERE {cond})")
+        kept.append(f"(NOT (SELECT d FROM d_{c}) OR {c} IS NOT NULL)")
+
+    def final(c):
+        t = types[c]
+        if isinstance(t, BooleanType):
+            value = c
+        elif isinstance(t, StringType):
+            value = f"CASE WHEN (SELECT f FROM d_{c}) THEN coalesce({c}, 'Unknown') ELSE {c} END"
+        else:
+            value = f"CASE WHEN (SELECT f FROM d_{c}) THEN coalesce({c}, (SELECT m FROM d_{c})) ELSE {c} END"
+        if c in TENDER_ID_COLUMNS:
+            value = f"regexp_replace(coalesce({value}, ''), '\\.0$', '')"
+        return f"{value} AS {c}"
+
+    keep_cols = ", ".join(final(c) for c in cols)
+    return (f"WITH {', '.join(ctes)}\nSELECT {keep_cols} FROM t0 WHERE {' AND '.join(kept)}")
+
+
+def _median_sql(c: str, dtype) -> str:
+    if isinstance(dtype, TimestampType):
+        return f"make_timestamp(CAST(floor(quantile_cont(epoch_us({c}), 0.5) + 0.5) AS BIGINT))"
+    if isinstance(dtype, DecimalType):
+        scale = 10 ** dtype.scale
+        return (f"CAST(CAST(floor(quantile_cont(CAST({c} * {scale} AS BIGINT), 0.5) + 0.5) AS DECIMAL(38,0)) "
+                f"/ {scale} AS DECIMAL({dtype.precision},{dtype.scale}))")
+    if isinstance(dtype, NumericType):
+        return f"quantile_cont({c}, 0.5)"
+    return "NULL"
+
+
+CLEAN_TENDERS_SQL = _clean_tenders_sql()
