@@ -284,3 +284,96 @@ UNION ALL
 SELECT 'monthly_tenders', strftime(min(tender_date), '%b'), CAST(month AS INTEGER),
        CAST(count(DISTINCT ocid) AS DOUBLE)
 FROM f WHERE tender_date IS NOT NULL GROUP BY month"""
+
+
+# DuckDB statements of the exploratory reports over the raw tables (independent checks).
+def _staging(*names: str) -> str:
+    from tenderlens.operators import clean
+    sql = {"m": clean.CLEAN_TENDERS_SQL, "c": clean.CLEAN_CONTRACTS_SQL,
+           "a": clean.CLEAN_AWARDS_SQL, "s": clean.CLEAN_AWARDS_SUPPLIERS_SQL}
+    return "WITH " + ",\n".join(f"{n} AS ({sql[n]})" for n in names)
+
+
+TENDERS_BY_PERIOD_SQL = f"""{_staging("m")}
+SELECT 'month' AS grain, CAST(month(date) AS INTEGER) AS period, count(*) AS tender_count
+FROM m WHERE date IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'quarter', CAST(quarter(date) AS INTEGER), count(*) FROM m WHERE date IS NOT NULL GROUP BY 2"""
+
+SPEND_BY_PROVINCE_SQL = f"""{_staging("m", "c")},
+n AS (SELECT tender_province AS province, count(*) AS tender_count FROM m
+      WHERE tender_province IS NOT NULL GROUP BY 1),
+v AS (SELECT m.tender_province AS province, CAST(sum(c.value_amount) AS DECIMAL(38,2)) AS contract_value
+      FROM m JOIN c ON m.id = c.main_id WHERE m.tender_province IS NOT NULL GROUP BY 1)
+SELECT n.province, n.tender_count, v.contract_value FROM n LEFT JOIN v USING (province)"""
+
+METHOD_STATS_SQL = f"""{_staging("m")}
+SELECT tender_procurementmethod AS method, count(*) AS tender_count,
+       CAST(avg(tender_value_amount) AS DOUBLE) AS mean_value,
+       quantile_cont(CAST(tender_value_amount AS DOUBLE), 0.5) AS median_value
+FROM m WHERE tender_procurementmethod IS NOT NULL GROUP BY 1"""
+
+TOP_SUPPLIER_FREQUENCY_SQL = f"""{_staging("s")}
+SELECT name AS supplier_name, count(*) AS award_links FROM s WHERE name IS NOT NULL
+GROUP BY 1 ORDER BY award_links DESC, supplier_name LIMIT 15"""
+
+TOP_CATEGORIES_SQL = f"""{_staging("m", "a")},
+bc AS (SELECT 'by_count' AS ranking, tender_category AS category, CAST(count(*) AS DECIMAL(38,2)) AS measure
+       FROM m WHERE tender_category IS NOT NULL GROUP BY 2 ORDER BY measure DESC, category LIMIT 10),
+bv AS (SELECT 'by_award_value' AS ranking, m.tender_category AS category,
+              CAST(sum(a.value_amount) AS DECIMAL(38,2)) AS measure
+       FROM a LEFT JOIN m ON a.main_ocid = m.ocid
+       WHERE m.tender_category IS NOT NULL AND a.value_amount IS NOT NULL
+       GROUP BY 2 ORDER BY measure DESC, category LIMIT 10)
+SELECT * FROM bc UNION ALL SELECT * FROM bv"""
+
+CATEGORY_BOX_STATS_SQL = f"""{_staging("m", "a")},
+r AS (SELECT m.tender_category AS category, CAST(a.value_amount AS DOUBLE) AS v
+      FROM a JOIN m ON a.main_ocid = m.ocid WHERE a.value_amount > 0 AND m.tender_category IS NOT NULL),
+top AS (SELECT category, count(*) AS n FROM r GROUP BY 1 ORDER BY n DESC, category LIMIT 8),
+q AS (SELECT r.category, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3
+      FROM r JOIN top USING (category) GROUP BY 1)
+SELECT q.category, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM q JOIN r USING (category) GROUP BY q.category, q.n, q.q1, q.median, q.q3"""
+
+_DESCRIBE = ", ".join(f"('{name}', quantile_cont(v, {p}))" for p, name in DESCRIBE_QUANTILES)
+
+AWARD_VALUE_PROFILE_SQL = f"""{_staging("a")},
+p AS (SELECT CAST(value_amount AS DOUBLE) AS v, ln(1 + CAST(value_amount AS DOUBLE)) AS x
+      FROM a WHERE value_amount > 0),
+b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 50 AS w FROM p),
+k AS (SELECT CASE WHEN b.hi = b.lo THEN 0 ELSE least(CAST(floor((p.x - b.lo) / b.w) AS INTEGER), 49) END AS bin
+      FROM p, b),
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(50))
+SELECT 'bin' AS row_kind, bins.bin, b.lo + bins.bin * b.w AS bin_low, b.lo + (bins.bin + 1) * b.w AS bin_high,
+       (SELECT count(*) FROM k WHERE k.bin = bins.bin) AS n, CAST(NULL AS VARCHAR) AS stat_name,
+       CAST(NULL AS DOUBLE) AS value
+FROM bins, b
+UNION ALL
+SELECT 'stat', NULL, NULL, NULL, NULL, s.name, s.value
+FROM (SELECT unnest([('count', CAST(count(*) AS DOUBLE)), ('mean', avg(v)), ('std', stddev_samp(v)),
+                     ('min', min(v)), {_DESCRIBE}, ('max', max(v))], recursive := true) FROM p) AS s(name, value)"""
+
+DURATION_PROFILE_SQL = f"""{_staging("c")},
+p AS (SELECT CAST(period_durationindays AS DOUBLE) AS d, CAST(value_amount AS DOUBLE) AS v
+      FROM c WHERE period_durationindays > 0),
+b AS (SELECT min(d) AS lo, max(d) AS hi FROM p),
+y AS (SELECT min(ln(1 + v)) AS ylo, max(ln(1 + v)) AS yhi FROM p WHERE v > 0),
+h AS (SELECT CASE WHEN b.hi = b.lo THEN 0 ELSE least(CAST(floor((p.d - b.lo) / ((b.hi - b.lo) / 40)) AS INTEGER), 39)
+             END AS x_bin FROM p, b),
+bins AS (SELECT CAST(range AS INTEGER) AS x_bin FROM range(40)),
+g AS (SELECT CASE WHEN b.hi = b.lo THEN 0 ELSE least(CAST(floor((p.d - b.lo) / ((b.hi - b.lo) / 20)) AS INTEGER), 19)
+             END AS x_bin,
+             CASE WHEN y.yhi = y.ylo THEN 0
+                  ELSE least(CAST(floor((ln(1 + p.v) - y.ylo) / ((y.yhi - y.ylo) / 20)) AS INTEGER), 19) END AS y_bin
+      FROM p, b, y WHERE p.v > 0)
+SELECT 'duration' AS row_kind, bins.x_bin, b.lo + bins.x_bin * ((b.hi - b.lo) / 40) AS x_low,
+       CAST(NULL AS INTEGER) AS y_bin, (SELECT count(*) FROM h WHERE h.x_bin = bins.x_bin) AS n
+FROM bins, b
+UNION ALL
+SELECT 'grid', g.x_bin, b.lo + g.x_bin * ((b.hi - b.lo) / 20), g.y_bin, count(*)
+FROM g, b GROUP BY g.x_bin, g.y_bin, b.lo, b.hi"""
