@@ -118,3 +118,43 @@ def profile_shape(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(df.agg(F.count("*").alias("rows")).select(
         F.lit(n).alias("table_name"), "rows", F.lit(len(df.columns)).alias("columns"))
         for n, df in tables.items())
+
+
+# DuckDB statements of the profiles over the raw tables (independent checks),
+# generated from the raw schemas.
+def _profile_sql():
+    from tenderlens.schemas import RAW_SCHEMAS, SOURCE_TABLES
+
+    def pct(part: str, whole: str) -> str:
+        return (f"CASE WHEN {whole} > 0 THEN CAST(round(CAST(({part}) * 100.0 / {whole} AS DECIMAL(38,12)), 2) "
+                f"AS DOUBLE) ELSE 0.0 END")
+
+    columns, identifiers, summary, duplicates = [], [], [], []
+    for t in SOURCE_TABLES:
+        fields = RAW_SCHEMAS[t].fields
+        for f in fields:
+            c = f.name
+            columns.append(f"SELECT '{t}' AS table_name, '{c.lower()}' AS column_name, "
+                           f"'{f.dataType.simpleString()}' AS data_type, count({c}) AS non_null, "
+                           f"count(*) - count({c}) AS null_count, {pct(f'count(*) - count({c})', 'count(*)')} "
+                           f"AS null_pct FROM {t}")
+            if is_identifier(c):
+                identifiers.append(f"SELECT '{t}' AS table_name, '{c.lower()}' AS column_name, "
+                                   f"count(DISTINCT {c}) AS distinct_values, count(*) AS total_rows, "
+                                   f"{pct(f'count(DISTINCT {c})', 'count(*)')} AS uniqueness_pct FROM {t}")
+        dup = f"(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))"
+        duplicates.append(f"SELECT '{t}' AS table_name, count(*) AS total_rows, {dup} AS duplicate_rows, "
+                          f"{pct(dup, 'count(*)')} AS duplicate_pct FROM {t}")
+        missing = " + ".join(f"(count(*) - count({f.name}))" for f in fields)
+        ids = sum(1 for f in fields if is_identifier(f.name))
+        summary.append(f"SELECT '{t}' AS table_name, count(*) AS total_rows, {len(fields)} AS total_columns, "
+                       f"{dup} AS duplicate_rows, {missing} AS missing_cells, "
+                       f"{pct(missing, f'(count(*) * {len(fields)})')} AS missing_pct, {ids} AS id_columns FROM {t}")
+    union = "\nUNION ALL\n".join
+    cols = union(columns)
+    return (cols, union(identifiers), union(duplicates), union(summary),
+            f"SELECT table_name, column_name FROM ({cols}) WHERE non_null = 0")
+
+
+(PROFILE_COLUMNS_SQL, PROFILE_IDENTIFIERS_SQL, PROFILE_DUPLICATES_SQL, PROFILE_SUMMARY_SQL,
+ PROFILE_EMPTY_COLUMNS_SQL) = _profile_sql()

@@ -141,3 +141,18 @@ def state_dir_for(root: str, job: str, source_dir: str) -> str:
     """A stable state folder per job and source folder, so reruns resume."""
     tag = "".join(ch if ch.isalnum() else "_" for ch in os.path.abspath(source_dir))[-80:]
     return f"{root.rstrip('/')}/streaming/{job}/{tag}"
+
+
+# DuckDB statements of the final state once all rows have arrived (independent checks).
+def _final_state_sql():
+    from tenderlens.operators.flags import RULE_FLAGS_SQL
+    from tenderlens.operators.master import MASTER_FEATURES_SQL
+    flags_sql = (f"SELECT rule_flag, count(*) AS rows, CAST(sum(contract_value) AS DECIMAL(38,2)) AS total_value "
+                 f"FROM ({RULE_FLAGS_SQL}) GROUP BY rule_flag")
+    spend_sql = (f"SELECT province, CAST(quarter AS INTEGER) AS quarter, count(*) AS rows, "
+                 f"CAST(sum(contract_value) AS DECIMAL(38,2)) AS q_total FROM ({MASTER_FEATURES_SQL}) "
+                 f"WHERE province IS NOT NULL AND quarter IS NOT NULL GROUP BY 1, 2")
+    return flags_sql, spend_sql
+
+
+STREAMING_RULE_FLAGS_SQL, STREAMING_QUARTERLY_SPEND_SQL = _final_state_sql()
