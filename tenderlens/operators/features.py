@@ -147,3 +147,27 @@ def sample_rows(t: DataFrame, n: int = 5000, seed: int = SEED) -> DataFrame:
     expanded = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     keyed = expanded.withColumn("_key", F.xxhash64(key, F.col("_copy")))
     return keyed.orderBy("_key", *cols).limit(int(n)).drop("_copy", "_key")
+
+
+def _feature_matrix_sql() -> str:
+    from tenderlens.operators.master import MASTER_FEATURES_SQL
+    labels = ",\n".join(
+        f"l_{c} AS (SELECT v, row_number() OVER (ORDER BY v) - 1 AS code "
+        f"FROM (SELECT DISTINCT coalesce({c}, '{MISSING_LABEL}') AS v FROM f))" for c in LABEL_COLUMNS)
+    freqs = ",\n".join(
+        f"q_{c} AS (SELECT {c} AS k, count(*) * 1.0 / sum(count(*)) OVER () AS fr FROM f "
+        f"WHERE {c} IS NOT NULL GROUP BY 1)" for c in FREQUENCY_COLUMNS)
+    joins = "\n".join(f"LEFT JOIN l_{c} ON l_{c}.v = coalesce(f.{c}, '{MISSING_LABEL}')" for c in LABEL_COLUMNS)
+    joins += "\n" + "\n".join(f"LEFT JOIN q_{c} ON q_{c}.k = f.{c}" for c in FREQUENCY_COLUMNS)
+    codes = ", ".join(f"CAST(l_{c}.code AS INTEGER) AS {c}" for c in LABEL_COLUMNS)
+    bands = " ".join(f"WHEN '{k}' THEN {v}" for k, v in
+                     (("<3mo", 0), ("3-6mo", 1), ("6-12mo", 2), ("1-2yr", 3), ("2-3yr", 4), (">3yr", 5)))
+    passthrough = ", ".join(f"coalesce(f.{c}, 0) AS {c}" for c in PASSTHROUGH)
+    return (f"WITH f AS ({MASTER_FEATURES_SQL}),\n{labels},\n{freqs}\n"
+            f"SELECT f.ocid, f.award_id, {codes}, CAST(CASE f.duration_band {bands} ELSE -1 END AS INTEGER) "
+            f"AS duration_code, {passthrough}, coalesce(q_province_quarter.fr, 0.0) AS province_quarter_freq, "
+            f"coalesce(q_prov_cat_q.fr, 0.0) AS prov_cat_q_freq, f.log_value AS target\nFROM f\n{joins}")
+
+
+# DuckDB statement of the feature matrix with encoders fitted on all rows (an independent check).
+FEATURE_MATRIX_SQL = _feature_matrix_sql()
