@@ -1,17 +1,25 @@
 """Streaming maintenance of flag counts and quarterly spend.
 
-Each source table is read with Structured Streaming's file source and every
+Each source table is read with Structured Streaming's file source. Every
 micro-batch is written to an accumulated store under ``batch=<id>`` with
 overwrite, so a replayed batch after a failure rewrites the same folder and
 nothing is counted twice; the stream checkpoint records which files were
 consumed, so a restart resumes where it stopped.
 
-Rule flags need each supplier's count over the whole input and the conformed
-rows come from outer joins across four streams; stream-stream outer joins
-require watermarks, which would drop late rows. So after each update the
-results are recomputed from the accumulated store (late, out-of-order and
-repeated rows count exactly as in batch), and the flag register receives the
-flagged rows that are new since the previous update (multiset difference).
+Awards, tenders and contracts are stored by a hash bucket of their tender key
+(ocid), and each batch records the buckets it touched; supplier links touch
+the bucket of their award (links that arrive before their award are picked
+up when the award lands, since its bucket is then touched). An update
+rebuilds the conformed rows of the touched buckets only and overwrites just
+those partitions of the conformed table, so the four-way join runs over the
+changed tenders, not the whole history. Outer joins across streams would
+otherwise need watermarks, which drop late rows; here late, out-of-order and
+repeated rows count exactly as in batch.
+
+Results that need every row (a supplier's award count for the rule flags,
+spend per province and quarter) are aggregations over the conformed table.
+The flag register receives the flagged rows that are new since the previous
+update (multiset difference).
 """
 
 from __future__ import annotations
@@ -21,29 +29,39 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators.flags import FLAG_REGISTER_COLUMNS, quarterly_spikes, rule_flag_expr
+from tenderlens.operators.flags import quarterly_spikes, rule_flag_expr
 from tenderlens.operators.master import build_master, master_features
 from tenderlens.schemas import RAW_SCHEMAS
 from tenderlens.sources.tables import table_path
 
 CONFORMED_SOURCES = ("awards", "awards_suppliers", "tenders", "contracts")
+# Tender-key column of each bucketed source table.
+TENDER_KEYS = {"awards": "main_ocid", "tenders": "ocid", "contracts": "main_ocid"}
+DEFAULT_BUCKETS = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    p, fs = _fs(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def bucket_of(key) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key) if isinstance(key, str) else key), F.lit(DEFAULT_BUCKETS)).cast("int")
+
+
 class SourceStore:
-    """Accumulates the rows of streamed source tables, exactly once per batch."""
+    """Accumulates streamed source rows exactly once and keeps conformed rows per bucket."""
 
     def __init__(self, spark: SparkSession, source_dir: str, state_dir: str,
                  tables=CONFORMED_SOURCES, files_per_trigger: int = 1):
@@ -56,11 +74,20 @@ class SourceStore:
     def store_path(self, name: str) -> str:
         return f"{self.state_dir}/store/{name}"
 
+    @property
+    def conformed_path(self) -> str:
+        return f"{self.state_dir}/conformed"
+
     def _writer(self, name: str):
         target = self.store_path(name)
+        key = TENDER_KEYS.get(name)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+            if key:
+                batch.withColumn("bucket", bucket_of(key)).write.mode("overwrite") \
+                    .partitionBy("bucket").parquet(f"{target}/batch={batch_id}")
+            else:
+                batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
         return write
 
     def advance(self) -> None:
@@ -80,15 +107,63 @@ class SourceStore:
             query.awaitTermination()
 
     def table(self, name: str) -> DataFrame:
+        """Every stored row of a source table, with ``batch`` (and ``bucket``) columns."""
         path = self.store_path(name)
         if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], RAW_SCHEMAS[name])
-        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+            extra = "batch int, bucket int" if name in TENDER_KEYS else "batch int"
+            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMAS[name].fields)
+            return self.spark.createDataFrame([], f"{schema}, {extra}")
+        return self.spark.read.parquet(path)
+
+    def _processed(self) -> DataFrame:
+        path = f"{self.state_dir}/processed"
+        if not _exists(self.spark, path):
+            return self.spark.createDataFrame([], "source string, batch int")
+        return self.spark.read.parquet(path)
+
+    def _touched(self) -> tuple[list[int], list[tuple[str, int]]]:
+        """Buckets changed by batches not yet folded into the conformed rows."""
+        done = self._processed()
+        pending, parts = [], []
+        for name in self.tables:
+            rows = self.table(name)
+            new = rows.join(done.where(F.col("source") == name).select("batch"), "batch", "left_anti")
+            pending.extend((name, r.batch) for r in new.select("batch").distinct().collect())
+            if name in TENDER_KEYS:
+                parts.append(new.select("bucket"))
+            else:
+                awards = self.table("awards").select(F.col("id").alias("awards_id"), "bucket")
+                parts.append(new.select("awards_id").join(awards, "awards_id").select("bucket"))
+        touched = parts[0]
+        for p in parts[1:]:
+            touched = touched.unionByName(p)
+        # At most DEFAULT_BUCKETS values.
+        return sorted(r.bucket for r in touched.distinct().collect()), pending
+
+    def refresh(self) -> DataFrame:
+        """Rebuild the conformed rows of touched buckets; return all conformed rows."""
+        buckets, pending = self._touched()
+        if buckets:
+            keep = F.col("bucket").isin(buckets)
+            awards = self.table("awards").where(keep)
+            tenders = self.table("tenders").where(keep)
+            contracts = self.table("contracts").where(keep)
+            links = self.table("awards_suppliers").join(
+                awards.select(F.col("id").alias("awards_id")).distinct(), "awards_id", "left_semi")
+            rows = build_master(awards.drop("batch", "bucket"), links.drop("batch"),
+                                tenders.drop("batch", "bucket"), contracts.drop("batch", "bucket"))
+            (rows.withColumn("bucket", bucket_of("ocid")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.conformed_path))
+        if pending:
+            self.spark.createDataFrame(pending, "source string, batch int").write.mode("append") \
+                .parquet(f"{self.state_dir}/processed")
+        if not _exists(self.spark, self.conformed_path):
+            return build_master(*(self.spark.createDataFrame([], RAW_SCHEMAS[n]) for n in
+                                  ("awards", "awards_suppliers", "tenders", "contracts")))
+        return self.spark.read.parquet(self.conformed_path).drop("bucket")
 
     def conformed(self) -> DataFrame:
-        t = build_master(self.table("awards"), self.table("awards_suppliers"),
-                         self.table("tenders"), self.table("contracts"))
-        return master_features(t)
+        return master_features(self.refresh())
 
 
 def _next_update(spark: SparkSession, register: str) -> int:

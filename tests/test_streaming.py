@@ -31,3 +31,27 @@ def test_quarterly_spend_equals_batch(spark, data_root, out_dir):
     batch = inc.quarterly_spend(ctx.feature_rows(spark, data_dir))
     assert _as_dict(got, ["province", "quarter"], "rows", "q_total") == \
         _as_dict(batch, ["province", "quarter"], "rows", "q_total")
+
+
+def test_two_updates_with_late_rows_equal_batch(spark, data_root, out_dir):
+    """Each table arrives in two parts; rows of the second part refer to tenders of the first."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    source = os.path.join(out_dir, "source")
+    state = os.path.join(out_dir, "state")
+    tables = {n: ctx.raw(spark, data_dir, n) for n in inc.CONFORMED_SOURCES}
+
+    def write_part(part: int) -> None:
+        for name, df in tables.items():
+            half = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == part)
+            half.write.mode("append").parquet(os.path.join(source, f"{name}.parquet"))
+
+    write_part(0)
+    inc.streaming_quarterly_spend(spark, source, state)
+    write_part(1)
+    got = inc.streaming_quarterly_spend(spark, source, state)
+    batch = inc.quarterly_spend(ctx.feature_rows(spark, data_dir))
+    assert _as_dict(got, ["province", "quarter"], "rows", "q_total") == \
+        _as_dict(batch, ["province", "quarter"], "rows", "q_total")
+    flags_now = inc.streaming_rule_flags(spark, source, state)
+    assert _as_dict(flags_now, ["rule_flag"], "rows") == \
+        _as_dict(inc.rule_flag_counts(ctx.feature_rows(spark, data_dir)), ["rule_flag"], "rows")
