@@ -257,7 +257,7 @@ def _tok(c: str) -> str:
 
 
 CLEAN_AWARDS_SQL = f"""
-SELECT id, main_ocid, timezone('UTC', date) AS date, value_amount, {_tok('status')} AS status,
+SELECT id, main_ocid, CAST(timezone('UTC', date) AS TIMESTAMP) AS date, value_amount, {_tok('status')} AS status,
        {_tok('description')} AS description
 FROM (SELECT {_tok('id')} AS id, {_tok('main_ocid')} AS main_ocid, date, value_amount, status, description
       FROM awards)
@@ -332,7 +332,7 @@ def _clean_tenders_sql() -> str:
         if isinstance(types[c], StringType):
             return f"CASE WHEN {c} IN ('nan', 'NaT', '') THEN NULL ELSE {c} END AS {c}"
         if isinstance(types[c], TimestampType):
-            return f"timezone('UTC', {c}) AS {c}"
+            return f"CAST(timezone('UTC', {c}) AS TIMESTAMP) AS {c}"
         return c
 
     ctes = [f"t0 AS (SELECT {', '.join(first(c) for c in cols)} FROM tenders)",

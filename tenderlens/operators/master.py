@@ -190,7 +190,7 @@ s AS (
   SELECT awards_id, {_TOKEN_NULL.format(c='name')} AS supplier_name FROM awards_suppliers),
 m AS (
   SELECT ocid, {_TOKEN_NULL.format(c='buyer_name')} AS buyer_name,
-         timezone('UTC', date) AS tender_date,
+         CAST(timezone('UTC', date) AS TIMESTAMP) AS tender_date,
          {_TOKEN_NULL.format(c='tender_province')} AS p,
          {_TOKEN_NULL.format(c='tender_mainprocurementcategory')} AS cat,
          {_TOKEN_NULL.format(c='tender_procurementmethod')} AS meth
