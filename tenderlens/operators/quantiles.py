@@ -11,6 +11,10 @@ each requested order statistic is found by narrowing a value interval:
 3. once the interval holds at most ``exact_limit`` rows, those rows are ranked
    with a window whose partitions are bounded by that limit.
 
+When the first aggregation shows that no group exceeds ``exact_limit`` rows,
+a single exact ``percentile`` aggregate is used instead (its per-group buffer
+is then bounded by the limit).
+
 Quantiles are linearly interpolated between the two neighbouring order
 statistics: position p·(n−1), as in pandas, NumPy and ``percentile_cont``.
 """
@@ -46,7 +50,18 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, names, by=(),
             .where(F.col("_v").isNotNull()))
 
     stats = base.groupBy(_GROUP).agg(F.count("*").alias("_n"), F.min("_v").alias("_lo"),
-                                     F.max("_v").alias("_hi"))
+                                     F.max("_v").alias("_hi")).persist()
+    largest = stats.agg(F.max("_n")).first()[0]
+    if largest is not None and largest <= exact_limit:
+        # Every group holds at most exact_limit values, so one exact percentile
+        # aggregate (which buffers a group's values) is bounded.
+        direct = base.groupBy(_GROUP).agg(F.count("*").alias("_n"),
+                                          F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("_q"))
+        cols = [F.col(f"{_GROUP}.{c}").alias(c) for c in by]
+        if count_name:
+            cols.append(F.col("_n").alias(count_name))
+        cols += [F.col("_q")[i].alias(name) for i, name in enumerate(names)]
+        return direct.select(*cols)
     target_structs = []
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("_n") - 1)
