@@ -72,3 +72,23 @@ def output_root(spark: SparkSession) -> str:
     if ckpt:
         return ckpt.rstrip("/") + "/tenderlens-output"
     raise RuntimeError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder for job outputs")
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2,
+                   broadcast_bytes: int = 64 * 1024 ** 2) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``input_bytes``.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input
+    (AQE coalesces small ones and splits skewed ones at runtime), file splits
+    are ``partition_bytes`` so scan tasks fit executor memory, and runtime
+    broadcasts are capped at ``broadcast_bytes``.
+    """
+    partitions = max(200, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
+    }

@@ -65,3 +65,10 @@ def test_category_and_method(spark):
     for value, expected in [(" OPEN ", "open"), (None, "unknown")]:
         assert _one(spark, C.normalize_method("s"), value) == expected
     assert _one(spark, F.lit(1), None) == 1
+
+
+def test_scale_settings():
+    from tenderlens.session import scale_settings
+    conf = scale_settings(100 * 1024 ** 4)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409_600
+    assert scale_settings(1024)["spark.sql.shuffle.partitions"] == "200"

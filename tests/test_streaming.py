@@ -55,3 +55,13 @@ def test_two_updates_with_late_rows_equal_batch(spark, data_root, out_dir):
     flags_now = inc.streaming_rule_flags(spark, source, state)
     assert _as_dict(flags_now, ["rule_flag"], "rows") == \
         _as_dict(inc.rule_flag_counts(ctx.feature_rows(spark, data_dir)), ["rule_flag"], "rows")
+
+
+def test_stop_between_ingest_and_update_loses_nothing(spark, data_root, out_dir):
+    """Rows consumed by the streams but not yet folded in are picked up by the next run."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    inc.SourceStore(spark, data_dir, out_dir).advance()
+    got = inc.streaming_quarterly_spend(spark, data_dir, out_dir)
+    batch = inc.quarterly_spend(ctx.feature_rows(spark, data_dir))
+    assert _as_dict(got, ["province", "quarter"], "rows", "q_total") == \
+        _as_dict(batch, ["province", "quarter"], "rows", "q_total")
