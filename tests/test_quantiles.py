@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tenderlens.operators.quantiles import exact_quantiles, exact_quantile_values
 
@@ -44,3 +46,22 @@ def test_all_null_group_is_absent(spark):
     df = spark.createDataFrame([("a", None), ("b", 1.0)], "g string, v double")
     got = exact_quantiles(df, "v", [0.5], ["m"], by=["g"]).collect()
     assert [(r.g, r.m) for r in got] == [("b", 1.0)]
+
+ROWS = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]),
+                          st.one_of(st.none(), st.integers(-1000, 1000).map(lambda v: v / 4))),
+                min_size=1, max_size=60)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=ROWS, limit=st.sampled_from([1, 3, 1000]))
+def test_property_matches_numpy(spark, rows, limit):
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r for r in exact_quantiles(df, "v", [0.1, 0.5, 0.9], ["a", "b", "c"], by=["g"],
+                                           exact_limit=limit, buckets=4).collect()}
+    for g in {g for g, _ in rows}:
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        if len(vals) == 0:
+            assert g not in got
+            continue
+        for p, name in ((0.1, "a"), (0.5, "b"), (0.9, "c")):
+            assert got[g][name] == pytest.approx(np.quantile(vals, p), rel=1e-9, abs=1e-9)
