@@ -152,3 +152,8 @@ def format_rand(v, space: bool = False) -> Column:
             .when(v >= 1e6, F.format_string(r + "%.2fM", round_half_up(v / 1e6, 2)))
             .when(v >= 1e3, F.format_string(r + "%.1fK", round_half_up(v / 1e3, 1)))
             .otherwise(F.format_string(r + "%,.0f", round_half_up(v, 0))))
+
+
+def utc_text(ts) -> Column:
+    """Timestamp as 'yyyy-MM-dd HH:mm:ss' text in UTC (for row-store exports)."""
+    return F.date_format(F.to_utc_timestamp(col_(ts), "UTC"), "yyyy-MM-dd HH:mm:ss")

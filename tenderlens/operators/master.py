@@ -273,3 +273,12 @@ SELECT f.ocid, f.award_id, f.supplier_name, f.buyer_name, f.category, f.month, f
 FROM f
 LEFT JOIN bc ON bc.buyer_name = f.buyer_name AND bc.category = f.category
 LEFT JOIN sc ON sc.supplier_name = f.supplier_name AND sc.category = f.category"""
+
+
+def read_conformed_rows(spark, path: str) -> DataFrame:
+    """Read conformed rows written by ``write_conformed_rows``; fail clearly when absent."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        raise FileNotFoundError(f"no conformed rows at {path}")
+    return spark.read.parquet(path).drop("tender_year")
