@@ -159,7 +159,8 @@ def apply_null_policy(df: DataFrame, table: str = "table",
 
 def clean_tenders_with_report(tenders: DataFrame) -> tuple[DataFrame, CleanReport]:
     """Clean tender releases and return the decisions taken."""
-    df = tokens_to_null(tenders, trim=False)
+    # Persisted while the policy's aggregations scan it several times.
+    df = tokens_to_null(tenders, trim=False).persist()
     out, report = apply_null_policy(df, "tenders")
     out = out.select(*[
         strip_float_suffix(c).alias(c) if c in TENDER_ID_COLUMNS else F.col(c)
