@@ -49,14 +49,26 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def profile_duplicates_of(name: str, df: DataFrame) -> DataFrame:
-    # Group by every column: nulls group together and partial aggregation
-    # collapses repeats before the shuffle.
-    per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_k"))
-    agg = per_row.agg(F.coalesce(F.sum("_k"), F.lit(0)).alias("total_rows"),
-                      F.count("*").alias("_distinct"))
-    return agg.select(F.lit(name).alias("table_name"), F.col("total_rows").cast("long"),
-                      (F.col("total_rows") - F.col("_distinct")).cast("long").alias("duplicate_rows"),
-                      _pct(F.col("total_rows") - F.col("_distinct"), F.col("total_rows")).alias("duplicate_pct"))
+    """Rows beyond the first copy of each distinct whole row (nulls equal to nulls).
+
+    Grouping by every column would shuffle whole rows, long texts included.
+    Rows are grouped by a 64-bit hash of all columns first; a row whose hash
+    occurs once is certainly unique, so full rows are compared only where a
+    hash repeats. The count stays exact.
+    """
+    cols = df.columns
+    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
+    per_hash = hashed.groupBy("_h").agg(F.count("*").alias("_k"))
+    singles = per_hash.agg(F.count_if(F.col("_k") == 1).alias("_single"),
+                           F.coalesce(F.sum("_k"), F.lit(0)).alias("total_rows"))
+    repeated = hashed.join(per_hash.where(F.col("_k") > 1).select("_h"), "_h", "left_semi")
+    distinct_repeated = repeated.groupBy("_h", *cols).agg(F.count("*").alias("_n")) \
+        .agg(F.count("*").alias("_distinct_repeated"))
+    one = combine_single_rows(singles, distinct_repeated)
+    distinct = F.col("_single") + F.coalesce(F.col("_distinct_repeated"), F.lit(0))
+    return one.select(F.lit(name).alias("table_name"), F.col("total_rows").cast("long"),
+                      (F.col("total_rows") - distinct).cast("long").alias("duplicate_rows"),
+                      _pct(F.col("total_rows") - distinct, F.col("total_rows")).alias("duplicate_pct"))
 
 
 def profile_duplicates(tables: dict[str, DataFrame]) -> DataFrame:
