@@ -83,6 +83,17 @@ def _median_fill_value(df: DataFrame, column: str, dtype):
     return F.lit(float(m)).cast(dtype)
 
 
+def drop_sparse_columns(df: DataFrame, max_null_share: float = SPARSE_COLUMN_SHARE) -> DataFrame:
+    """Remove columns whose null share exceeds ``max_null_share`` (one aggregation decides)."""
+    counts = df.agg(F.count("*").alias("_rows"),
+                    *[F.count(F.col(c)).alias(f"_nn{i}") for i, c in enumerate(df.columns)]).first()
+    rows = counts["_rows"]
+    if not rows:
+        return df
+    keep = [c for i, c in enumerate(df.columns) if (rows - counts[f"_nn{i}"]) / rows <= max_null_share]
+    return df.select(*keep)
+
+
 def apply_null_policy(df: DataFrame, table: str = "table",
                       sparse_share: float = SPARSE_COLUMN_SHARE,
                       drop_below: float = DROP_ROWS_BELOW,

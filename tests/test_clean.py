@@ -70,3 +70,8 @@ def test_contract_dates(spark):
     out = clean.clean_contracts(contracts).collect()
     assert [r.id for r in out] == ["c1"]
     assert out[0].period_enddate == dt.datetime(2021, 2, 3) and out[0].datesigned is None
+
+
+def test_drop_sparse_columns(spark):
+    df = clean.tokens_to_null(_table(spark), trim=False)
+    assert clean.drop_sparse_columns(df).columns == [c for c in df.columns if c != "half"]
