@@ -377,3 +377,13 @@ FROM bins, b
 UNION ALL
 SELECT 'grid', g.x_bin, b.lo + g.x_bin * ((b.hi - b.lo) / 20), g.y_bin, count(*)
 FROM g, b GROUP BY g.x_bin, g.y_bin, b.lo, b.hi"""
+
+DATA_SUMMARY_SQL = f"""WITH f AS ({_features_sql()})
+SELECT count(*) AS total_rows, count(DISTINCT ocid) AS distinct_tenders,
+       count(DISTINCT supplier_name) AS distinct_suppliers, min(tender_date) AS first_tender_date,
+       max(tender_date) AS last_tender_date,
+       (SELECT map(list(province), list(n)) FROM (SELECT province, count(*) AS n FROM f
+                                                  WHERE province IS NOT NULL GROUP BY 1)) AS province_counts,
+       (SELECT map(list(category), list(n)) FROM (SELECT category, count(*) AS n FROM f
+                                                  WHERE category IS NOT NULL GROUP BY 1)) AS category_counts
+FROM f"""

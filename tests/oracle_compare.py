@@ -26,6 +26,16 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
+    if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], (list, tuple)):
+            v = dict(zip(v["key"], v["value"]))
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))
+                                        and getattr(v, "ndim", 0) == 1):
+        items = v.tolist() if hasattr(v, "tolist") else v
+        return tuple(sorted((_norm(x) for x in items), key=repr))
     if isinstance(v, float) and math.isnan(v):
         return None
     try:
