@@ -64,3 +64,25 @@ def test_stacking_and_cv_with_cheap_members(spark):
     cv = {r.model: r for r in fc.cross_validate(df, fitters, fold_fits=folds, ensemble_of=("r10", "r1")).collect()}
     assert set(cv) == {"r10", "r1", "ensemble"} and all(r.folds == 5 and r.cv_r2_std >= 0 for r in cv.values())
     assert cv["r1"].cv_r2_mean > 0.9
+
+
+def test_saved_model_scores_requests(spark, data_root, out_dir):
+    import os
+
+    from tenderlens.operators.features import FeatureEncoders
+    from tenderlens.plans import context as ctx
+    from tenderlens.plans.modeling import score_requests
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    t = ctx.feature_rows(spark, data_dir)
+    enc = FeatureEncoders.fit(t)
+    model = fc.fit_ridge(enc.transform(t))
+    path = os.path.join(out_dir, "ridge")
+    fc.save_model(model, path, spark)
+    enc.save(os.path.join(path, "encoders"))
+    requests = ctx.raw(spark, data_dir, "estimate_requests")
+    scored = score_requests(spark, requests, path, "ridge").collect()
+    assert len(scored) == requests.count()
+    assert all(r.low <= r.predicted_value <= r.high and r.model_used == "ridge" for r in scored)
+    with pytest.raises(FileNotFoundError, match="missing"):
+        fc.load_model(spark, os.path.join(out_dir, "missing"))
