@@ -173,6 +173,7 @@ def clean_tenders_with_report(tenders: DataFrame) -> tuple[DataFrame, CleanRepor
     # Persisted while the policy's aggregations scan it several times.
     df = tokens_to_null(tenders, trim=False).persist()
     out, report = apply_null_policy(df, "tenders")
+    df.unpersist()
     out = out.select(*[
         strip_float_suffix(c).alias(c) if c in TENDER_ID_COLUMNS else F.col(c)
         for c in out.columns])

@@ -53,6 +53,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, names, by=(),
                                      F.max("_v").alias("_hi")).persist()
     largest = stats.agg(F.max("_n")).first()[0]
     if largest is not None and largest <= exact_limit:
+        stats.unpersist()
         # Every group holds at most exact_limit values, so one exact percentile
         # aggregate (which buffers a group's values) is bounded.
         direct = base.groupBy(_GROUP).agg(F.count("*").alias("_n"),
