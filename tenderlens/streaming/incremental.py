@@ -56,20 +56,45 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def bucket_of(key) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key) if isinstance(key, str) else key), F.lit(DEFAULT_BUCKETS)).cast("int")
+def bucket_of(key, buckets: int = DEFAULT_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key) if isinstance(key, str) else key), F.lit(buckets)).cast("int")
+
+
+def _list_values(spark: SparkSession, path: str, prefix: str) -> set[int]:
+    """Integer values of ``prefix=<n>`` sub-folders of ``path`` (a listing, no data read)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return set()
+    out = set()
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            out.add(int(name.split("=", 1)[1]))
+    return out
 
 
 class SourceStore:
     """Accumulates streamed source rows exactly once and keeps conformed rows per bucket."""
 
     def __init__(self, spark: SparkSession, source_dir: str, state_dir: str,
-                 tables=CONFORMED_SOURCES, files_per_trigger: int = 1):
+                 tables=CONFORMED_SOURCES, files_per_trigger: int = 1, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.source_dir = source_dir
         self.state_dir = state_dir.rstrip("/")
         self.tables = tuple(tables)
         self.files_per_trigger = files_per_trigger
+        self.buckets = self._check_buckets(buckets)
+
+    def _check_buckets(self, buckets: int) -> int:
+        """The bucket count is part of the stored layout: record it once, refuse a change."""
+        path = f"{self.state_dir}/layout"
+        if _exists(self.spark, path):
+            stored = self.spark.read.parquet(path).first()["buckets"]
+            if stored != buckets:
+                raise ValueError(f"state at {self.state_dir} uses {stored} buckets, not {buckets}")
+        else:
+            self.spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(path)
+        return buckets
 
     def store_path(self, name: str) -> str:
         return f"{self.state_dir}/store/{name}"
@@ -84,7 +109,7 @@ class SourceStore:
 
         def write(batch: DataFrame, batch_id: int) -> None:
             if key:
-                batch.withColumn("bucket", bucket_of(key)).write.mode("overwrite") \
+                batch.withColumn("bucket", bucket_of(key, self.buckets)).write.mode("overwrite") \
                     .partitionBy("bucket").parquet(f"{target}/batch={batch_id}")
             else:
                 batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
@@ -122,23 +147,26 @@ class SourceStore:
         return self.spark.read.parquet(path)
 
     def _touched(self) -> tuple[list[int], list[tuple[str, int]]]:
-        """Buckets changed by batches not yet folded into the conformed rows."""
-        done = self._processed()
-        pending, parts = [], []
+        """Buckets changed by batches not yet folded into the conformed rows.
+
+        Batch and bucket numbers are read from the store's folder names, so
+        finding them reads no data; only new supplier-link batches are read,
+        to find the buckets of their awards.
+        """
+        done = {(r.source, r.batch) for r in self._processed().collect()}
+        pending, buckets = [], set()
         for name in self.tables:
-            rows = self.table(name)
-            new = rows.join(done.where(F.col("source") == name).select("batch"), "batch", "left_anti")
-            pending.extend((name, r.batch) for r in new.select("batch").distinct().collect())
+            root = self.store_path(name)
+            new = sorted(b for b in _list_values(self.spark, root, "batch") if (name, b) not in done)
+            pending.extend((name, b) for b in new)
             if name in TENDER_KEYS:
-                parts.append(new.select("bucket"))
-            else:
+                for b in new:
+                    buckets |= _list_values(self.spark, f"{root}/batch={b}", "bucket")
+            elif new:
+                links = self.spark.read.parquet(*[f"{root}/batch={b}" for b in new]).select("awards_id")
                 awards = self.table("awards").select(F.col("id").alias("awards_id"), "bucket")
-                parts.append(new.select("awards_id").join(awards, "awards_id").select("bucket"))
-        touched = parts[0]
-        for p in parts[1:]:
-            touched = touched.unionByName(p)
-        # At most DEFAULT_BUCKETS values.
-        return sorted(r.bucket for r in touched.distinct().collect()), pending
+                buckets |= {r.bucket for r in links.join(awards, "awards_id").select("bucket").distinct().collect()}
+        return sorted(buckets), pending
 
     def refresh(self) -> DataFrame:
         """Rebuild the conformed rows of touched buckets; return all conformed rows."""
@@ -152,7 +180,7 @@ class SourceStore:
                 awards.select(F.col("id").alias("awards_id")).distinct(), "awards_id", "left_semi")
             rows = build_master(awards.drop("batch", "bucket"), links.drop("batch"),
                                 tenders.drop("batch", "bucket"), contracts.drop("batch", "bucket"))
-            (rows.withColumn("bucket", bucket_of("ocid")).write.mode("overwrite")
+            (rows.withColumn("bucket", bucket_of("ocid", self.buckets)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.conformed_path))
         if pending:
             self.spark.createDataFrame(pending, "source string, batch int").write.mode("append") \

@@ -65,3 +65,12 @@ def test_stop_between_ingest_and_update_loses_nothing(spark, data_root, out_dir)
     batch = inc.quarterly_spend(ctx.feature_rows(spark, data_dir))
     assert _as_dict(got, ["province", "quarter"], "rows", "q_total") == \
         _as_dict(batch, ["province", "quarter"], "rows", "q_total")
+
+
+def test_bucket_count_is_fixed_per_state(spark, data_root, out_dir):
+    import pytest
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    inc.SourceStore(spark, data_dir, out_dir, buckets=16)
+    with pytest.raises(ValueError, match="16 buckets"):
+        inc.SourceStore(spark, data_dir, out_dir, buckets=32)
