@@ -42,3 +42,20 @@ def select_present(df: DataFrame, columns) -> DataFrame:
     """Project the listed columns that exist, in the listed order."""
     present = set(df.columns)
     return df.select(*[c for c in columns if c in present])
+
+
+def skew_safe_left_join(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Left outer join written as inner join ∪ unmatched left rows.
+
+    Adaptive execution splits a skewed key only on the left side of a left
+    outer join; an inner join can be split on either side, so a key holding a
+    large share of the right rows (e.g. one tender with most contracts) is
+    spread over many tasks. The unmatched rows come from a left anti join,
+    with the right-hand columns as nulls.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    matched = left.join(right, keys, "inner")
+    extra = [f for f in right.schema.fields if f.name not in keys]
+    unmatched = left.join(right.select(*keys), keys, "left_anti").select(
+        *[F.col(c) for c in left.columns], *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return matched.unionByName(unmatched.select(*matched.columns))

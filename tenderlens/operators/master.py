@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.columns import (duration_band, normalize_category,
                                           normalize_method, normalize_province, null_tokens)
+from tenderlens.functions.frames import skew_safe_left_join
 from tenderlens.operators.quantiles import exact_quantile_values
 
 MASTER_COLUMNS = ("ocid", "award_id", "award_value", "supplier_name", "buyer_name",
@@ -57,9 +58,10 @@ def build_master(awards: DataFrame, awards_suppliers: DataFrame, tenders: DataFr
                         F.col("value_amount").alias("_contract_value"),
                         F.col("period_durationindays").alias("_days")))
 
-    rows = (award.join(supplier, "award_id", "left")
-            .join(tender, "ocid", "inner")
-            .join(contract, "ocid", "left"))
+    # Left joins as inner ∪ unmatched, so a skewed award or tender key can be
+    # split on either side (one tender may carry a large share of contracts).
+    rows = skew_safe_left_join(award, supplier, "award_id").join(tender, "ocid", "inner")
+    rows = skew_safe_left_join(rows, contract, "ocid")
     out = rows.select(
         "ocid", "award_id", "award_value", "supplier_name", "buyer_name", "tender_date",
         normalize_province("_province").alias("province"),

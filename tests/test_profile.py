@@ -19,3 +19,15 @@ def test_columns_and_identifiers(spark):
     assert empty == {("t", "fax")}
     ids = {r.column_name: r for r in profile.profile_identifiers({"t": df}).collect()}
     assert set(ids) == {"main_ocid"} and ids["main_ocid"].uniqueness_pct == 50.0
+
+
+def test_skew_safe_left_join_equals_left_join(spark):
+    from tenderlens.functions.frames import skew_safe_left_join
+
+    left = spark.createDataFrame([("k1", 1), ("hot", 2), ("hot", 3), (None, 4), ("none", 5)], "k string, a int")
+    right = spark.createDataFrame([("k1", "x")] + [("hot", f"h{i}") for i in range(30)] + [(None, "n")],
+                                  "k string, b string")
+    got = skew_safe_left_join(left, right, "k")
+    want = left.join(right, "k", "left")
+    assert got.columns == want.columns
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
