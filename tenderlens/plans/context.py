@@ -1,18 +1,23 @@
 """Shared inputs of the jobs over one export folder.
 
 The conformed award rows feed most jobs. They are built once per session and
-folder and persisted (memory, spilling to disk), so a sequence of jobs scans
-and joins the raw tables once. Persisted blocks lost with an executor are
-rebuilt from lineage.
+folder and written as a Parquet table in the cluster's checkpoint folder,
+then read back: later jobs start from a plain scan (with column pruning and
+filter pushdown) instead of the whole join lineage, and a lost executor does
+not force the joins to run again. Without a checkpoint folder the frames are
+persisted (memory, spilling to disk) instead.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.operators.clean import CLEANERS
 from tenderlens.operators.master import MASTER_FEATURE_COLUMNS, build_master, master_features
+from tenderlens.session import checkpoint_dir
 from tenderlens.sources.tables import read_table
 
 _MEMO: dict[tuple, DataFrame] = {}
@@ -26,13 +31,24 @@ def _remember(spark, data_dir, what, build):
     key = _key(spark, data_dir, what)
     df = _MEMO.get(key)
     if df is None:
-        df = build().persist(StorageLevel.MEMORY_AND_DISK)
+        df = _cut(spark, build(), what)
         _MEMO[key] = df
     return df
 
 
+def _cut(spark: SparkSession, df: DataFrame, what: str) -> DataFrame:
+    """Write ``df`` as a table in the checkpoint folder and read it back."""
+    root = checkpoint_dir(spark)
+    if not root:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    name = "".join(ch if ch.isalnum() else "_" for ch in what)
+    path = f"{root.rstrip('/')}/tenderlens-tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def forget(spark: SparkSession | None = None) -> None:
-    """Release the persisted inputs (all sessions, or one)."""
+    """Drop the remembered inputs (all sessions, or one)."""
     for key in list(_MEMO):
         if spark is None or key[0] == id(spark):
             _MEMO.pop(key).unpersist()
