@@ -80,13 +80,17 @@ def award_value_profile(a: DataFrame, bins: int = 50) -> DataFrame:
     spark = a.sparkSession
     pos = a.where(F.col("value_amount") > 0).select(
         F.col("value_amount").cast("double").alias("v"), F.log1p(F.col("value_amount").cast("double")).alias("x"))
-    lo, hi = _bounds(pos, "x")
+    # One pass gives the histogram range and the moments (a single row).
+    m = pos.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("*").cast("double").alias("count"),
+                F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
+                F.max("v").alias("max")).first()
+    lo, hi = m["lo"], m["hi"]
     hist = _histogram(spark, pos, "x", bins, lo, hi).select(
         F.lit("bin").alias("row_kind"), "bin", F.col("low").alias("bin_low"),
         F.col("high").alias("bin_high"), "n", F.lit(None).cast("string").alias("stat_name"),
         F.lit(None).cast("double").alias("value"))
-    moments = pos.agg(F.count("*").cast("double").alias("count"), F.avg("v").alias("mean"),
-                      F.stddev_samp("v").alias("std"), F.min("v").alias("min"), F.max("v").alias("max"))
+    moments = spark.createDataFrame([tuple(m[k] for k in ("count", "mean", "std", "min", "max"))],
+                                    "count double, mean double, std double, min double, max double")
     qs = exact_quantiles(pos, "v", [p for p, _ in DESCRIBE_QUANTILES], [n for _, n in DESCRIBE_QUANTILES])
     one = combine_single_rows(moments, qs)
     names = ["count", "mean", "std", "min"] + [n for _, n in DESCRIBE_QUANTILES] + ["max"]
