@@ -253,9 +253,11 @@ def data_summary(t: DataFrame) -> DataFrame:
                    F.countDistinct("supplier_name").alias("distinct_suppliers"),
                    F.min("tender_date").alias("first_tender_date"),
                    F.max("tender_date").alias("last_tender_date"))
-    prov = (t.where(F.col("province").isNotNull()).groupBy("province").count()
+    # One small province × category aggregate serves both count maps.
+    cells = t.groupBy("province", "category").agg(F.count("*").alias("n")).persist()
+    prov = (cells.where(F.col("province").isNotNull()).groupBy("province").agg(F.sum("n").alias("count"))
             .agg(F.map_from_entries(F.collect_list(F.struct("province", "count"))).alias("province_counts")))
-    cat = (t.where(F.col("category").isNotNull()).groupBy("category").count()
+    cat = (cells.where(F.col("category").isNotNull()).groupBy("category").agg(F.sum("n").alias("count"))
            .agg(F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("category_counts")))
     return combine_single_rows(totals, prov, cat)
 
