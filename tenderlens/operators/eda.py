@@ -168,12 +168,15 @@ def duration_profile(c: DataFrame, bins: int = 40, grid_bins: int = 20) -> DataF
     pos = c.where(F.col("period_durationindays") > 0).select(
         F.col("period_durationindays").cast("double").alias("d"),
         F.col("value_amount").cast("double").alias("v"))
-    lo, hi = _bounds(pos, "d")
+    # One pass gives both ranges: durations, and log values of positive amounts.
+    y = F.when(F.col("v") > 0, F.log1p("v"))
+    r = pos.agg(F.min("d").alias("lo"), F.max("d").alias("hi"), F.min(y).alias("ylo"),
+                F.max(y).alias("yhi")).first()
+    lo, hi, ylo, yhi = r["lo"], r["hi"], r["ylo"], r["yhi"]
     hist = _histogram(spark, pos, "d", bins, lo, hi).select(
         F.lit("duration").alias("row_kind"), F.col("bin").alias("x_bin"), F.col("low").alias("x_low"),
         F.lit(None).cast("int").alias("y_bin"), "n")
     valued = pos.where(F.col("v") > 0).withColumn("y", F.log1p("v"))
-    ylo, yhi = _bounds(valued, "y")
     width = ((hi - lo) / grid_bins) if lo is not None else 0.0
     grid = (valued.groupBy(_bin(F.col("d"), lo, hi, grid_bins).alias("x_bin"),
                            _bin(F.col("y"), ylo, yhi, grid_bins).alias("y_bin"))
