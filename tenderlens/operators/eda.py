@@ -53,11 +53,6 @@ def spend_by_province(m: DataFrame, c: DataFrame) -> DataFrame:
             .orderBy(F.desc("tender_count"), "province"))
 
 
-def _bounds(df: DataFrame, col: str) -> tuple:
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
 def _bin(x: F.Column, lo: float, hi: float, bins: int) -> F.Column:
     if hi is None or lo is None or hi == lo:
         return F.lit(0)
