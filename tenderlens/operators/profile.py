@@ -48,27 +48,35 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(profile_columns_of(n, df) for n, df in tables.items())
 
 
-def profile_duplicates_of(name: str, df: DataFrame) -> DataFrame:
-    """Rows beyond the first copy of each distinct whole row (nulls equal to nulls).
+def _row_profile(df: DataFrame) -> DataFrame:
+    """One row: total rows, distinct whole rows and null cells, from one pass.
 
-    Grouping by every column would shuffle whole rows, long texts included.
-    Rows are grouped by a 64-bit hash of all columns first; a row whose hash
-    occurs once is certainly unique, so full rows are compared only where a
-    hash repeats. The count stays exact.
+    Rows are grouped by a 64-bit hash of all columns (carrying each row's
+    null-cell count); a row whose hash occurs once is certainly unique, so
+    full rows are compared only where a hash repeats. Counts stay exact.
     """
     cols = df.columns
-    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
-    per_hash = hashed.groupBy("_h").agg(F.count("*").alias("_k"))
+    nulls = sum((F.col(c).isNull().cast("long") for c in cols), F.lit(0).cast("long"))
+    hashed = df.select(*cols, F.xxhash64(*[F.col(c) for c in cols]).alias("_h"), nulls.alias("_z"))
+    per_hash = hashed.groupBy("_h").agg(F.count("*").alias("_k"), F.sum("_z").alias("_z"))
     singles = per_hash.agg(F.count_if(F.col("_k") == 1).alias("_single"),
-                           F.coalesce(F.sum("_k"), F.lit(0)).alias("total_rows"))
+                           F.coalesce(F.sum("_k"), F.lit(0)).alias("total_rows"),
+                           F.coalesce(F.sum("_z"), F.lit(0)).alias("missing_cells"))
     repeated = hashed.join(per_hash.where(F.col("_k") > 1).select("_h"), "_h", "left_semi")
     distinct_repeated = repeated.groupBy("_h", *cols).agg(F.count("*").alias("_n")) \
         .agg(F.count("*").alias("_distinct_repeated"))
     one = combine_single_rows(singles, distinct_repeated)
-    distinct = F.col("_single") + F.coalesce(F.col("_distinct_repeated"), F.lit(0))
+    return one.select("total_rows", "missing_cells",
+                      (F.col("_single") + F.coalesce(F.col("_distinct_repeated"), F.lit(0))).alias("_distinct"))
+
+
+def profile_duplicates_of(name: str, df: DataFrame) -> DataFrame:
+    """Rows beyond the first copy of each distinct whole row (nulls equal to nulls)."""
+    one = _row_profile(df)
+    dup = F.col("total_rows") - F.col("_distinct")
     return one.select(F.lit(name).alias("table_name"), F.col("total_rows").cast("long"),
-                      (F.col("total_rows") - distinct).cast("long").alias("duplicate_rows"),
-                      _pct(F.col("total_rows") - distinct, F.col("total_rows")).alias("duplicate_pct"))
+                      dup.cast("long").alias("duplicate_rows"),
+                      _pct(dup, F.col("total_rows")).alias("duplicate_pct"))
 
 
 def profile_duplicates(tables: dict[str, DataFrame]) -> DataFrame:
@@ -110,13 +118,11 @@ def profile_dtypes(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
 
 def profile_summary_of(name: str, df: DataFrame) -> DataFrame:
     cols = df.columns
-    nulls = df.agg(F.count("*").alias("_rows"),
-                   sum((F.count("*") - F.count(F.col(c)) for c in cols), F.lit(0)).alias("missing_cells"))
-    dup = profile_duplicates_of(name, df).select("duplicate_rows")
-    one = combine_single_rows(nulls, dup)
-    cells = F.col("_rows") * F.lit(len(cols))
-    return one.select(F.lit(name).alias("table_name"), F.col("_rows").cast("long").alias("total_rows"),
-                      F.lit(len(cols)).alias("total_columns"), "duplicate_rows",
+    one = _row_profile(df)
+    cells = F.col("total_rows") * F.lit(len(cols))
+    dup = F.col("total_rows") - F.col("_distinct")
+    return one.select(F.lit(name).alias("table_name"), F.col("total_rows").cast("long").alias("total_rows"),
+                      F.lit(len(cols)).alias("total_columns"), dup.cast("long").alias("duplicate_rows"),
                       F.col("missing_cells").cast("long").alias("missing_cells"),
                       _pct(F.col("missing_cells"), cells).alias("missing_pct"),
                       F.lit(sum(1 for c in cols if is_identifier(c))).alias("id_columns"))
