@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tenderlens.llm.store import written
+
 #: Short phrases that count wherever their words stand together.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 #: Longer notices, also found when somewhat altered.
@@ -60,9 +62,9 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     """
     templates = _templates(docs.sparkSession, phrases, notices)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words_of(F.col("text")).alias("words"))
-    votes = texts.select("doc_id", F.posexplode(_pairs(F.col("words"))).alias("at", "pair")) \
+    votes = written(texts.select("doc_id", F.posexplode(_pairs(F.col("words"))).alias("at", "pair")) \
         .join(F.broadcast(templates), "pair") \
-        .select("doc_id", "template", "label", "phrase", "pairs", "at", "place").distinct()
+        .select("doc_id", "template", "label", "phrase", "pairs", "at", "place").distinct(), "license-votes")
     diagonals = votes.groupBy("doc_id", "template", "label", "phrase", "pairs", (F.col("at") - F.col("place")).alias("diagonal")) \
         .agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
     exact = diagonals.where("phrase and votes = pairs")

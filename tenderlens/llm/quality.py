@@ -17,20 +17,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.llm.store import pack_text, unpack_text, written
-from tenderlens.llm.words import as_bytes, slices
+from tenderlens.llm.words import SPACED, as_bytes, read_words, slices
 
 ORDER = 4
 #: Trusted documents the model is trained on at most; their ids are sent to every task.
 MAX_TRUSTED = 1_000_000
 #: 2^CHUNK neighbouring ids form the chunk that one task scores.
-CHUNK = 12
+CHUNK = 13
 _BEGIN, _END, _AGAIN = "\x02", "\x03", "\x04"
 
 
-def words_of(text: str) -> list[str]:
-    """Words of a text; one that repeats the word before it ends in a mark, which good text rarely needs."""
-    words = text.split()
-    return [word + _AGAIN if word == before else word for word, before in zip(words, ["", *words])]
+def distinct_words(texts: list[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Different words of some texts, which of them each word is, and which text it stands in.
+
+    A word that repeats the one before it ends in a mark: good text rarely needs it.
+    """
+    words = read_words(texts, SPACED)
+    again = np.zeros(len(words), bool)
+    again[1:] = (words.hashes[1:] == words.hashes[:-1]) & (words.text[1:] == words.text[:-1])
+    _, first, which = np.unique(words.hashes ^ again.astype(np.uint64), return_index=True, return_inverse=True)
+    places = zip(words.starts[first].tolist(), words.ends[first].tolist(), again[first].tolist())
+    return [words.data[a:b].decode() + _AGAIN * mark for a, b, mark in places], which, words.text
 
 
 def grams(word: str) -> list[str]:
@@ -51,6 +58,14 @@ def _texts(docs: DataFrame) -> DataFrame:
                        F.col("text").cast("string").alias("text"))
 
 
+def _by_key(keys: list) -> dict:
+    """Positions of each key."""
+    out = defaultdict(list)
+    for at, key in enumerate(keys):
+        out[key].append(at)
+    return out
+
+
 def count_grams(docs: DataFrame, trusted) -> DataFrame:
     """(lang, gram, n) over the trusted documents."""
 
@@ -60,14 +75,12 @@ def count_grams(docs: DataFrame, trusted) -> DataFrame:
             rows = batch.take(pa.array(np.flatnonzero(np.isin(ids, trusted.value)))) if len(trusted.value) else batch.slice(0, 0)
             langs, texts = rows.column(1).to_pylist(), as_bytes(rows.column(2))
             for start, stop in slices(texts):
-                words, found = defaultdict(Counter), defaultdict(Counter)
-                for lang, text in zip(langs[start:stop], texts[start:stop]):
-                    words[lang].update(words_of(text.decode()))
-                for lang, counts in words.items():
-                    for word, n in counts.items():
+                for lang, at in _by_key(langs[start:stop]).items():
+                    words, which, _ = distinct_words([texts[start + i] for i in at])
+                    counts = Counter()
+                    for word, n in zip(words, np.bincount(which).tolist()):
                         for gram in grams(word):
-                            found[lang][gram] += n
-                for lang, counts in found.items():
+                            counts[gram] += n
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(counts)), pa.array(list(counts)), pa.array(list(counts.values()), pa.int64())],
                         ["lang", "gram", "n"])
@@ -111,16 +124,15 @@ def gram_costs(asked: DataFrame, counts: DataFrame) -> DataFrame:
 def _ask(batches):
     """Task function: the different grams that each chunk's documents contain."""
     for batch in batches:
-        chunks, langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2))
-        words = defaultdict(set)
-        for chunk, lang, text in zip(chunks, langs, texts):
-            words[chunk, lang].update(words_of(text.decode()))
-        for (chunk, lang), some in words.items():
-            found = set()
-            for word in some:
-                found.update(grams(word))
+        texts, found = as_bytes(batch.column(2)), defaultdict(set)
+        for start, stop in slices(texts):
+            keys = list(zip(batch.column(0)[start:stop].to_pylist(), batch.column(1)[start:stop].to_pylist()))
+            for key, at in _by_key(keys).items():
+                for word in distinct_words([texts[start + i] for i in at])[0]:
+                    found[key].update(grams(word))
+        for (chunk, lang), some in found.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk] * len(found), pa.int64()), pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.string())],
+                [pa.array([chunk] * len(some), pa.int64()), pa.array([lang] * len(some), pa.string()), pa.array(list(some), pa.string())],
                 ["chunk", "lang", "gram"])
 
 
@@ -129,19 +141,22 @@ def _score(docs: pa.Table, costs: pa.Table) -> pa.Table:
     known = defaultdict(dict)
     for lang, gram, cost in zip(*(costs.column(c).to_pylist() for c in ("lang", "gram", "cost"))):
         known[lang][gram] = cost
-    out, seen = [], defaultdict(dict)
-    for lang, packed in zip(docs.column("lang").to_pylist(), docs.column("text").to_pylist()):
-        words, cost_of = seen[lang], known[lang]
-        parts = words_of(unpack_text(packed).decode())
-        total = 0.0
-        for word in parts:
-            cost = words.get(word)
-            if cost is None:
-                cost = words[word] = sum(map(cost_of.__getitem__, grams(word)))
-            total += cost
-        size = sum(map(len, parts)) + len(parts)
-        out.append(float(np.exp(total / size)) if size else None)
-    return pa.table({"doc_id": docs.column("doc_id"), "lang": docs.column("lang"), "perplexity": pa.array(out, pa.float64())})
+    texts = [unpack_text(packed) for packed in docs.column("text").to_pylist()]
+    out = np.full(len(texts), np.nan)
+    for lang, own in _by_key(docs.column("lang").to_pylist()).items():
+        cost_of, seen = known[lang], {}
+        for start, stop in slices([texts[i] for i in own]):
+            at = own[start:stop]
+            words, which, text = distinct_words([texts[i] for i in at])
+            for word in words:
+                if word not in seen:
+                    seen[word] = sum(map(cost_of.__getitem__, grams(word)))
+            costs = np.array([seen[word] for word in words])
+            sizes = np.array([len(word) + 1 for word in words])
+            total = np.bincount(text, costs[which], len(at)) if words else np.zeros(len(at))
+            with np.errstate(invalid="ignore"):
+                out[at] = np.exp(total / (np.bincount(text, sizes[which], len(at)) if words else 0))
+    return pa.table({"doc_id": docs.column("doc_id"), "lang": docs.column("lang"), "perplexity": pa.array(out, pa.float64(), from_pandas=True)})
 
 
 def perplexities(docs: DataFrame, trusted) -> DataFrame:
@@ -171,5 +186,6 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, s
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
     limits = scored.join(good, "doc_id", "left_semi").groupBy("lang").agg(
         (F.percentile_approx("perplexity", F.lit(quantile), F.lit(10000)) * slack).alias("limit"))
-    return scored.join(limits, "lang", "left").select(
+    # One row for each language.
+    return scored.join(F.broadcast(limits), "lang", "left").select(
         "doc_id", "lang", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("keep"))
