@@ -124,11 +124,13 @@ def gram_costs(asked: DataFrame, counts: DataFrame) -> DataFrame:
 def _ask(batches):
     """Task function: the different grams that each chunk's documents contain."""
     for batch in batches:
-        texts, found = as_bytes(batch.column(2)), defaultdict(set)
+        texts, found, done = as_bytes(batch.column(2)), defaultdict(set), defaultdict(set)
         for start, stop in slices(texts):
             keys = list(zip(batch.column(0)[start:stop].to_pylist(), batch.column(1)[start:stop].to_pylist()))
             for key, at in _by_key(keys).items():
-                for word in distinct_words([texts[start + i] for i in at])[0]:
+                new = set(distinct_words([texts[start + i] for i in at])[0]) - done[key]
+                done[key] |= new
+                for word in new:
                     found[key].update(grams(word))
         for (chunk, lang), some in found.items():
             yield pa.RecordBatch.from_arrays(

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Cuts fall after the separators, so the pieces still hold every character.
-_SECTION = r"(?<=\n\n)(?!\n)"
-_PARAGRAPH = r"(?<=\n)"
-_SENTENCE = r"(?<=[.!?] )"
+# Cuts fall behind the separators, so the pieces still hold every character.
+_SECTION = r"(?<=\n\n)(?=[^\n])"
+_PARAGRAPH = r"(?<=\n)(?=[\s\S])"
+_SENTENCE = r"(?<=[^\p{L}\p{N}\s] )(?=[\s\S])"
 
 
 def _over(digests: Column) -> Column:
