@@ -14,16 +14,19 @@ from tenderlens.functions.columns import money_round
 from tenderlens.functions.frames import combine_single_rows
 from tenderlens.operators.quantiles import exact_quantiles
 
-# Keyword groups that simplify free-text tender categories; the first match wins.
-CATEGORY_GROUPS = (
-    ("Construction & Infrastructure", ("construction", "works", "civil")),
-    ("ICT & Technology", ("it", "technology", "software", "computer")),
-    ("Security Services", ("security",)),
-    ("Cleaning & Facilities", ("cleaning", "hygiene", "facility")),
-    ("Travel & Hospitality", ("travel", "catering", "accommodation")),
-    ("Consulting & Professional Services", ("consulting", "training", "professional")),
-)
-CATEGORY_OTHER, CATEGORY_MISSING = "Other Services", "Other"
+# Sectors of tender categories by the whole words that name them; the first match wins.
+SECTORS = {
+    "health": ("medical", "pharmaceutical", "laboratory"),
+    "digital": ("ict", "it", "software", "network"),
+    "protection": ("security", "guarding"),
+    "public works": ("building", "civil", "electrical", "water", "sanitation"),
+    "premises": ("cleaning", "facility", "waste"),
+    "food and farming": ("agricultural", "catering", "food"),
+    "vehicles and plant": ("fleet", "vehicles", "plant"),
+    "office": ("office", "stationery", "travel"),
+    "skills": ("consulting", "training"),
+}
+UNSORTED, UNKNOWN = "unsorted", "unknown"
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
                        "Nov", "Dec")
 DESCRIBE_QUANTILES = ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90"), (0.95, "p95"),
@@ -183,15 +186,11 @@ def duration_profile(c: DataFrame, bins: int = 40, grid_bins: int = 20) -> DataF
 
 
 def simplify_category(c) -> F.Column:
-    """Keyword group of a free-text category (substring match, first group wins)."""
-    text = F.lower(F.col(c) if isinstance(c, str) else c)
-    expr = F.lit(CATEGORY_OTHER)
-    for label, words in reversed(CATEGORY_GROUPS):
-        hit = F.lit(False)
-        for w in words:
-            hit = hit | text.contains(w)
-        expr = F.when(hit, F.lit(label)).otherwise(expr)
-    return F.when(text.isNull(), F.lit(CATEGORY_MISSING)).otherwise(expr)
+    """Sector of a free-text category, by whole words."""
+    words = F.split(F.lower(F.col(c) if isinstance(c, str) else c), r"[^\p{L}\p{N}]+")
+    sector = F.coalesce(*[F.when(F.arrays_overlap(words, F.array(*map(F.lit, names))), F.lit(name))
+                          for name, names in SECTORS.items()], F.lit(UNSORTED))
+    return F.when(words.isNull(), F.lit(UNKNOWN)).otherwise(sector)
 
 
 def feature_correlation(a: DataFrame, m: DataFrame, top: int = 15) -> DataFrame:

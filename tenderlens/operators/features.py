@@ -142,7 +142,9 @@ def sample_rows(t: DataFrame, n: int = 5000, seed: int = SEED) -> DataFrame:
     is distributed (each partition keeps n rows).
     """
     cols = t.columns
-    key = F.xxhash64(*[F.col(c) for c in cols], F.lit(seed))
+    # Averages and deviations may differ in their last bits from run to run, so they take no part in the key.
+    stable = [c for c, kind in t.dtypes if kind not in ("double", "float")] or cols
+    key = F.xxhash64(*[F.col(c) for c in stable], F.lit(seed))
     copies = t.groupBy(*cols).agg(F.count("*").alias("_copies"))
     expanded = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     keyed = expanded.withColumn("_key", F.xxhash64(key, F.col("_copy")))

@@ -36,8 +36,7 @@ def _group_key(by) -> F.Column:
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs, names, by=(),
-                    exact_limit: int = 200_000, buckets: int = 4096,
-                    max_passes: int = 24, count_name: str | None = None) -> DataFrame:
+                    exact_limit: int = 200_000, buckets: int = 4096, count_name: str | None = None) -> DataFrame:
     """Per group of ``by`` (or globally), the interpolated quantiles ``probs``.
 
     Returns one row per group with the group columns, optionally the count of
@@ -79,7 +78,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, names, by=(),
     # refinement passes below cut their growing lineage with a checkpoint.
     state = state.persist()
 
-    for _ in range(max_passes):
+    while True:
         wide = state.where(F.col("_val").isNull() & (F.col("_cnt") > exact_limit))
         if wide.isEmpty():
             break
@@ -120,8 +119,10 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, names, by=(),
         cols.append(F.col("_n").alias(count_name))
     for i, (p, name) in enumerate(zip(probs, names)):
         pos = F.lit(p) * (F.col("_n") - 1)
-        frac = pos - F.floor(pos)
-        cols.append((F.col(f"_a{i}") + frac * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(name))
+        # The same arithmetic as the percentile aggregate, so both paths give the same bits.
+        low, high = F.col(f"_a{i}"), F.col(f"_b{i}")
+        between = (F.floor(pos) + 1 - pos) * low + (pos - F.floor(pos)) * high
+        cols.append(F.when(low == high, low).when(pos == F.floor(pos), low).otherwise(between).alias(name))
     return out.select(*cols)
 
 

@@ -23,8 +23,19 @@ from tenderlens.sources.tables import read_table
 _MEMO: dict[tuple, DataFrame] = {}
 
 
+def input_state(spark: SparkSession, data_dir: str) -> int:
+    """A number that changes when a file of the export folder is added, removed or rewritten."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for table in files.listStatus(path):
+        for file in files.listStatus(table.getPath()) if table.isDirectory() else [table]:
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hash(tuple(sorted(found)))
+
+
 def _key(spark: SparkSession, data_dir: str, what: str) -> tuple:
-    return (id(spark), spark.sparkContext.applicationId, data_dir.rstrip("/"), what)
+    return (id(spark), spark.sparkContext.applicationId, data_dir.rstrip("/"), input_state(spark, data_dir), what)
 
 
 def _remember(spark, data_dir, what, build):

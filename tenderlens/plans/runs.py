@@ -73,7 +73,9 @@ def run_profile_identifiers(spark, data_dir):
 
 
 def run_profile_dtypes(spark, data_dir):
-    return profile.profile_dtypes(spark, _sources(spark, data_dir))
+    # The types that the files themselves hold, not those that readers ask for.
+    return profile.profile_dtypes(spark, {
+        name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in _sources(spark, data_dir)})
 
 
 def run_profile_summary(spark, data_dir):
@@ -351,10 +353,3 @@ def run_sample_rows(spark, data_dir):
     from tenderlens.operators.features import sample_rows
     return sample_rows(ctx.features_view(spark, data_dir)).select(
         "ocid", "award_id", "supplier_name", "contract_value")
-
-
-def run_synthetic_master(spark, data_dir):
-    """As many synthetic rows as the export has awards."""
-    from tenderlens.operators.synthetic import synthetic_master
-    n = ctx.raw(spark, data_dir, "awards").count()
-    return synthetic_master(spark, n)

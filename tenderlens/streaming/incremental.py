@@ -24,6 +24,7 @@ update (multiset difference).
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,7 +181,13 @@ class SourceStore:
                 awards.select(F.col("id").alias("awards_id")).distinct(), "awards_id", "left_semi")
             rows = build_master(awards.drop("batch", "bucket"), links.drop("batch"),
                                 tenders.drop("batch", "bucket"), contracts.drop("batch", "bucket"))
-            (rows.withColumn("bucket", bucket_of("ocid", self.buckets)).write.mode("overwrite")
+            rows = rows.withColumn("bucket", bucket_of("ocid", self.buckets)).persist()
+            # Overwriting leaves the folders of buckets without rows as they were, so those are replaced by empty ones.
+            filled = {r.bucket for r in rows.select("bucket").distinct().collect()}
+            for bucket in set(buckets) - filled:
+                if _exists(self.spark, f"{self.conformed_path}/bucket={bucket}"):
+                    rows.drop("bucket").limit(0).write.mode("overwrite").parquet(f"{self.conformed_path}/bucket={bucket}")
+            (rows.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.conformed_path))
         if pending:
             self.spark.createDataFrame(pending, "source string, batch int").write.mode("append") \
@@ -242,7 +249,8 @@ def streaming_quarterly_spend(spark: SparkSession, source_dir: str, state_dir: s
 
 def state_dir_for(root: str, job: str, source_dir: str) -> str:
     """A stable state folder per job and source folder, so reruns resume."""
-    tag = "".join(ch if ch.isalnum() else "_" for ch in os.path.abspath(source_dir))[-80:]
+    uri = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha256(uri.rstrip("/").encode()).hexdigest()[:32]
     return f"{root.rstrip('/')}/streaming/{job}/{tag}"
 
 
