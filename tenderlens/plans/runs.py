@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.operators import advise, clean, eda, flags, opportunity, profile
-from tenderlens.operators.master import extended_features
+from tenderlens.operators.master import extended_features, write_conformed_rows
 from tenderlens.plans import context as ctx
 from tenderlens.plans import reports
 from tenderlens.schemas import SOURCE_TABLES
@@ -191,7 +191,10 @@ def run_approx_distinct_counts(spark, data_dir):
 # Conformed rows and flags -------------------------------------------------
 
 def run_build_master(spark, data_dir):
-    return ctx.master_rows(spark, data_dir)
+    """The conformed rows, also written as a table by tender year."""
+    rows = ctx.master_rows(spark, data_dir)
+    write_conformed_rows(rows, f"{_out(spark)}/conformed_rows")
+    return rows
 
 
 def run_master_features(spark, data_dir):
@@ -227,11 +230,22 @@ def run_quarterly_spikes(spark, data_dir):
 
 
 def run_flag_register(spark, data_dir):
+    """The register, with its flagged rows also written as tables."""
+    from tenderlens.plans import jobs
+    jobs.write_register(flags.flag_rows(ctx.features_view(spark, data_dir)), _out(spark))
     return _register(spark, data_dir)
 
 
+def _with_document(spark, df: DataFrame, name: str) -> DataFrame:
+    """Write a one-row result as a JSON document too."""
+    from tenderlens.plans import jobs
+    df = df.persist()
+    jobs.write_document(df, _out(spark), name)
+    return df
+
+
 def run_anomaly_summary(spark, data_dir):
-    return flags.anomaly_summary(_register(spark, data_dir))
+    return _with_document(spark, flags.anomaly_summary(_register(spark, data_dir)), "anomaly_summary")
 
 
 def run_anomaly_query(spark, data_dir):
@@ -254,7 +268,11 @@ def _matrix(spark, data_dir):
 
 
 def run_opportunity_matrix(spark, data_dir):
-    return _matrix(spark, data_dir)
+    """The matrix, also written with its best cells."""
+    from tenderlens.plans import jobs
+    m = _matrix(spark, data_dir)
+    jobs.write_matrix(m, _out(spark))
+    return m
 
 
 def run_approx_opportunity_matrix(spark, data_dir):
@@ -291,7 +309,7 @@ def run_timing_advice(spark, data_dir):
 
 
 def run_policy_brief(spark, data_dir):
-    return advise.policy_brief(_register(spark, data_dir))
+    return _with_document(spark, advise.policy_brief(_register(spark, data_dir)), "policy_brief")
 
 
 # Incremental jobs ------------------------------------------------------------

@@ -189,6 +189,7 @@ class SourceStore:
                     rows.drop("bucket").limit(0).write.mode("overwrite").parquet(f"{self.conformed_path}/bucket={bucket}")
             (rows.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.conformed_path))
+            rows.unpersist()
         if pending:
             self.spark.createDataFrame(pending, "source string, batch int").write.mode("append") \
                 .parquet(f"{self.state_dir}/processed")

@@ -2,7 +2,7 @@ import shutil
 
 from tenderlens.operators import eda, forecast
 from tenderlens.operators.quantiles import exact_quantiles
-from tenderlens.plans import context, jobs
+from tenderlens.plans import context, jobs, runs
 from tenderlens.streaming.incremental import state_dir_for
 
 
@@ -41,3 +41,21 @@ def test_categories_match_whole_words(spark):
 
 def test_training_partitions_follow_the_rows_alone():
     assert [forecast.training_partitions(n) for n in (0, 2_000, 80_000, 10**9)] == [1, 1, 10, 2000]
+
+
+def test_single_jobs_write_their_outputs(spark, data_root, out_dir):
+    source = f"{data_root}/sf0.001"
+    spark.conf.set("tenderlens.output.dir", out_dir)
+    try:
+        rows = runs.run_build_master(spark, source).count()
+        assert spark.read.parquet(f"{out_dir}/conformed_rows").count() == rows
+        flagged = runs.run_flag_register(spark, source).where("anomaly_flag != 'Normal'").count()
+        assert spark.read.parquet(f"{out_dir}/flagged_rows").count() == flagged
+        summary = runs.run_anomaly_summary(spark, source).first()
+        assert spark.read.json(f"{out_dir}/anomaly_summary").first().total_flagged == summary.total_flagged == flagged
+        runs.run_policy_brief(spark, source)
+        assert spark.read.json(f"{out_dir}/policy_brief").count() == 1
+        cells = runs.run_opportunity_matrix(spark, source).count()
+        assert spark.read.parquet(f"{out_dir}/opportunity_matrix").count() == cells
+    finally:
+        spark.conf.unset("tenderlens.output.dir")
