@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.operators import advise, clean, eda, flags, opportunity, profile
+from tenderlens.operators import advise, clean, eda, flags, opportunity, profile, records
 from tenderlens.operators.master import extended_features, write_conformed_rows
 from tenderlens.plans import context as ctx
 from tenderlens.plans import reports
 from tenderlens.schemas import SOURCE_TABLES
+from tenderlens.session import output_root
 
 
 def _sources(spark, data_dir) -> dict[str, DataFrame]:
@@ -315,14 +316,12 @@ def run_policy_brief(spark, data_dir):
 # Incremental jobs ------------------------------------------------------------
 
 def run_streaming_rule_flags(spark, data_dir):
-    from tenderlens.session import output_root
     from tenderlens.streaming import incremental as inc
     return inc.streaming_rule_flags(spark, data_dir,
                                     inc.state_dir_for(output_root(spark), "rule_flags", data_dir))
 
 
 def run_streaming_quarterly_spend(spark, data_dir):
-    from tenderlens.session import output_root
     from tenderlens.streaming import incremental as inc
     return inc.streaming_quarterly_spend(spark, data_dir,
                                          inc.state_dir_for(output_root(spark), "quarterly_spend", data_dir))
@@ -331,7 +330,6 @@ def run_streaming_quarterly_spend(spark, data_dir):
 # Scheduled jobs --------------------------------------------------------------
 
 def _out(spark):
-    from tenderlens.session import output_root
     return output_root(spark)
 
 
@@ -371,3 +369,23 @@ def run_sample_rows(spark, data_dir):
     from tenderlens.operators.features import sample_rows
     return sample_rows(ctx.features_view(spark, data_dir)).select(
         "ocid", "award_id", "supplier_name", "contract_value")
+
+
+# Linked tables --------------------------------------------------------------
+
+def run_check_table_links(spark, data_dir):
+    tables = _sources(spark, data_dir)
+    records.write_broken_rows(tables, output_root(spark))
+    return records.check_links(tables)
+
+
+def run_compile_tender_records(spark, data_dir):
+    return records.tender_records(_sources(spark, data_dir))
+
+
+def run_contract_value_growth(spark, data_dir):
+    return records.value_growth(*[ctx.raw(spark, data_dir, n) for n in ("awards", "contracts", "tenders")])
+
+
+def run_co_bidding_pairs(spark, data_dir):
+    return records.co_bidding_pairs(run_clean_tenderers(spark, data_dir))
