@@ -29,15 +29,23 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut lines that repeat an earlier line; every document stays, with what is left of it."""
-    carry = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    cut = lines.remove_repeated_lines(docs, carry)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    # The other columns travel as one, so that their names can't clash with the operator's.
+    cut = lines.remove_repeated_lines(docs.select("doc_id", "text", F.struct(*(
+        c for c in docs.columns if c != "text")).alias("others")), carry=("others",))
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*[new.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once."""
+    """Keep the document with the smallest id of each near-duplicate group, once.
+
+    Documents without an id can't be told apart by the groups; of those, only exact copies go.
+    """
     groups = simhash.group_near_duplicates(docs, shingle=4, distance=4)
-    return _without(docs, groups.where("doc_id != component_id")).dropDuplicates(["doc_id"])
+    copy = F.when(F.col("doc_id").isNull(), F.sha2("text", 256))
+    name = "_".join(["copy", *docs.columns])  # longer than any other column's name
+    return _without(docs, groups.where("doc_id != component_id")).withColumn(name, copy) \
+        .dropDuplicates(["doc_id", name]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
