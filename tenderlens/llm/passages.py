@@ -3,7 +3,8 @@
 Every run of ``window`` consecutive words is compared with the runs of all
 other documents. Consecutive windows that share a minimiser (the smallest hash
 among their short word groups) travel as one packed string to the minimiser's
-bucket, where sorting brings equal windows together.
+bucket, where sorting brings equal windows together. Buckets that a common
+word group would overfill are split by the minimiser among longer groups.
 
 Repeats inside one task's slice of texts are settled before the shuffle, so of
 a passage that very many documents share, each slice sends one copy only.
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 
 from tenderlens.llm.words import SPACED, as_bytes, read_words, rolling, slices, sliding_minimum
 
-_SENT = "bucket int, settled boolean, runs int, packed binary"
+_SENT = "bucket long, settled boolean, runs int, packed binary"
 _SPANS = "doc_id long, first int, last int"
 #: Text bytes a bucket should hold; the number of buckets follows from the input.
 BUCKET_BYTES = 24 << 20
+#: A bucket with more than one window for this many of its bytes is split; on average a window takes about twice as much.
+WINDOW_BYTES = 8
 
 
 def _repeated(hashes, checks, docs) -> np.ndarray:
@@ -54,29 +57,53 @@ def _unpack(packed: bytes, runs: int):
             np.frombuffer(data, "<i4", runs, 12 * runs), data[16 * runs:])
 
 
-def _send(window: int, group: int, buckets: int):
+def _windows(ids: np.ndarray, texts: list[bytes], window: int, group: int, parts: np.ndarray):
+    """The windows of some texts: words, places of the windows, their documents, which are settled, minimiser and bucket."""
+    words = read_words(texts, SPACED)
+    at = np.flatnonzero(words.text[:max(0, len(words) - window + 1)] == words.text[window - 1:])
+    docs = ids[words.text[at]]
+    if not len(at):
+        return words, at, docs, np.zeros(0, bool), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    settled = _repeated(rolling(words.hashes, window)[at], rolling(words.hashes, window, 2)[at], docs)
+    minimiser = sliding_minimum(rolling(words.hashes, group, 3), window - group + 1)[at]
+    bucket = (minimiser % np.uint64(len(parts))).astype(np.int64)
+    if (parts[bucket] > 1).any():
+        # Windows around a common word group still differ in their longer groups.
+        longer = min(2 * group, window)
+        second = sliding_minimum(rolling(words.hashes, longer, 4), window - longer + 1)[at]
+        bucket += len(parts) * (second % parts[bucket].astype(np.uint64)).astype(np.int64)
+    return words, at, docs, settled, minimiser, bucket
+
+
+def _weigh(window: int, group: int, buckets: int):
+    """Task function: how many windows go to each bucket."""
+
+    def weigh(batches):
+        for batch in batches:
+            ids, texts = batch.column(0).to_numpy(), as_bytes(batch.column(1))
+            for start, stop in slices(texts):
+                *_, settled, _, bucket = _windows(ids[start:stop], texts[start:stop], window, group, np.ones(buckets, np.int32))
+                found, counts = np.unique(bucket[~settled], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["bucket", "windows"])
+
+    return weigh
+
+
+def _send(window: int, group: int, shared):
     """Task function: texts to packed runs of windows, keyed by their minimiser's bucket."""
 
     def rows_of(ids: np.ndarray, texts: list[bytes]):
-        words = read_words(texts, SPACED)
-        if len(words) < window:
-            return
-        inside = words.text[:len(words) - window + 1] == words.text[window - 1:]
-        at = np.flatnonzero(inside)
+        words, at, docs, settled, minimiser, bucket = _windows(ids, texts, window, group, shared.value)
         if not len(at):
             return
-        docs = ids[words.text[at]]
-        settled = _repeated(rolling(words.hashes, window)[at], rolling(words.hashes, window, 2)[at], docs)
-        minimiser = sliding_minimum(rolling(words.hashes, group, 3), window - group + 1)[at]
         place = at - words.first[words.text[at]]
         new_text = np.concatenate(([True], np.diff(at) != 1))
         first, last = _runs(new_text, settled)
         if len(first):
-            yield int(minimiser[0] % np.uint64(buckets)), True, len(first), _pack(
-                docs[first], place[first], place[last] - place[first] + window, b"")
-        moved = new_text | np.concatenate(([True], minimiser[1:] != minimiser[:-1]))
+            yield int(bucket[0]), True, len(first), _pack(docs[first], place[first], place[last] - place[first] + window, b"")
+        moved = new_text | np.concatenate(([True], (minimiser[1:] != minimiser[:-1]) | (bucket[1:] != bucket[:-1])))
         first, last = _runs(moved, ~settled)
-        bucket = (minimiser[first] % np.uint64(buckets)).astype(np.int64)
+        bucket = bucket[first]
         order = np.argsort(bucket, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
             if len(part):
@@ -92,7 +119,7 @@ def _send(window: int, group: int, buckets: int):
                 rows = list(zip(*rows_of(ids[start:stop], texts[start:stop])))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(rows[0], pa.int32()), pa.array(rows[1], pa.bool_()),
+                        [pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.bool_()),
                          pa.array(rows[2], pa.int32()), pa.array(rows[3], pa.binary())],
                         ["bucket", "settled", "runs", "packed"])
 
@@ -141,7 +168,11 @@ def repeated_spans(docs: DataFrame, window: int = 13, group: int = 3,
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Overlapping windows make the packed strings about three times as long as the texts.
     buckets = 1 + 3 * size // bucket_bytes
-    sent = docs.mapInArrow(_send(window, group, buckets), _SENT)
+    heavy = docs.mapInArrow(_weigh(window, group, buckets), "bucket long, windows long").groupBy("bucket").agg(
+        F.ceil(F.sum("windows") * WINDOW_BYTES / bucket_bytes).alias("parts")).where("parts > 1").toArrow()
+    parts = np.ones(buckets, np.int32)  # at 100 TB of text, 50 MB
+    parts[heavy.column(0).to_numpy()] = heavy.column(1).to_numpy()
+    sent = docs.mapInArrow(_send(window, group, docs.sparkSession.sparkContext.broadcast(parts)), _SENT)
     return sent.groupBy("bucket").applyInArrow(_compare(window), _SPANS)
 
 

@@ -63,6 +63,19 @@ def test_passages(docs, nothing, texts):
     assert passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_passages_around_a_common_phrase(spark):
+    rng = random.Random(2)
+    shared = sentence(rng, 40)
+    texts = [(i, " ".join(f"{sentence(rng, 6)} one of the" for _ in range(20)) + (f" {shared}" if i % 9 == 0 else "")) for i in range(90)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+
+    def covered(**settings):
+        return {(r.doc_id, n) for r in passages.repeated_spans(rows, **settings).collect() for n in range(r.first, r.last + 1)}
+
+    split = covered(bucket_bytes=4000)
+    assert split == covered() and {i for i, _ in split} == set(range(9, 90, 9))
+
+
 def test_lines(docs, nothing, texts):
     rows = lines.remove_repeated_lines(docs, carry=("lang",)).collect()
     assert len(rows) == len(texts) + 2
