@@ -1,10 +1,14 @@
-"""Quality filter: perplexity under a character model of trusted text.
+"""Quality filter: perplexity under a character model of trusted text, and words that toxic text explains better.
 
 The model is an interpolated modified Kneser-Ney model over the characters of
 words, one for each language. Its counts live in tables: scoring joins the
 character groups that a chunk of documents contains with those tables, so no
 task and no broadcast ever holds the whole model. A document is rejected if
 its perplexity lies above a quantile of its language's trusted documents.
+
+A few insults hardly change the perplexity of a long text. A second model of
+the same kind therefore counts toxic text, and a document is also rejected if
+its most suspicious words are far likelier under that model.
 """
 
 from __future__ import annotations
@@ -20,10 +24,14 @@ from tenderlens.llm.store import pack_text, unpack_text, written
 from tenderlens.llm.words import SPACED, as_bytes, read_words, slices
 
 ORDER = 4
-#: Trusted documents the model is trained on at most; their ids are sent to every task.
-MAX_TRUSTED = 1_000_000
+#: So many words of a document, those that toxic text explains better by most, make its toxicity.
+WORST = 3
+#: Toxicity that is never too much: each of these words is e^4 times likelier in toxic text.
+LEAST_TOXIC = 4.0 * WORST
 #: 2^CHUNK neighbouring ids form the chunk that one task scores.
 CHUNK = 13
+#: Text bytes handled at once; the arrays made of them take some forty times as much memory.
+SLICE = 1 << 20
 _BEGIN, _END, _AGAIN = "\x02", "\x03", "\x04"
 
 
@@ -46,11 +54,11 @@ def grams(word: str) -> list[str]:
     return [padded[i:i + ORDER] for i in range(len(word) + 1)]
 
 
-def trusted_ids(labels: DataFrame, max_trusted: int) -> np.ndarray:
-    """Sorted ids of documents labelled good and not toxic; a reproducible choice if there are more than the limit."""
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).toArrow()
-    return np.sort(chosen.column(0).to_numpy())
+def examples(labels: DataFrame) -> DataFrame:
+    """(doc_id, toxic) of the documents labelled toxic, or good and not toxic; each once."""
+    toxic = F.coalesce(F.col("toxic") == 1, F.lit(False))
+    return labels.where(F.col("doc_id").isNotNull() & (toxic | (F.col("quality") == 1))).groupBy(
+        F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(toxic).alias("toxic"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -66,26 +74,29 @@ def _by_key(keys: list) -> dict:
     return out
 
 
-def count_grams(docs: DataFrame, trusted) -> DataFrame:
-    """(lang, gram, n) over the trusted documents."""
-
-    def count(batches):
-        for batch in batches:
-            ids = batch.column(0).fill_null(-1).to_numpy()
-            rows = batch.take(pa.array(np.flatnonzero(np.isin(ids, trusted.value)))) if len(trusted.value) else batch.slice(0, 0)
-            langs, texts = rows.column(1).to_pylist(), as_bytes(rows.column(2))
-            for start, stop in slices(texts):
-                for lang, at in _by_key(langs[start:stop]).items():
-                    words, which, _ = distinct_words([texts[start + i] for i in at])
-                    counts = Counter()
-                    for word, n in zip(words, np.bincount(which).tolist()):
-                        for gram in grams(word):
-                            counts[gram] += n
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(counts)), pa.array(list(counts)), pa.array(list(counts.values()), pa.int64())],
-                        ["lang", "gram", "n"])
-
-    return _texts(docs).mapInArrow(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+def _count(batches):
+    """Task function: how often each gram stands in toxic and in trusted texts."""
+    for batch in batches:
+        kinds = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        texts = [unpack_text(packed) for packed in batch.column(2).to_pylist()]
+        for start, stop in slices(texts, SLICE):
+            for (toxic, lang), at in _by_key(kinds[start:stop]).items():
+                words, which, _ = distinct_words([texts[start + i] for i in at])
+                counts = Counter()
+                for word, n in zip(words, np.bincount(which).tolist()):
+                    for gram in grams(word):
+                        counts[gram] += n
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([toxic] * len(counts), pa.bool_()), pa.array([lang] * len(counts), pa.string()),
+                     pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
+                    ["toxic", "lang", "gram", "n"])
+
+
+def count_grams(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(toxic, lang, gram, n) over all toxic and all trusted documents."""
+    chosen = pack_text(_texts(docs)).join(examples(labels), "doc_id").select("toxic", "lang", "text")
+    return chosen.mapInArrow(_count, "toxic boolean, lang string, gram string, n long") \
+        .groupBy("toxic", "lang", "gram").agg(F.sum("n").alias("n"))
 
 
 def _discounted(counts: DataFrame, order: int) -> tuple[DataFrame, DataFrame]:
@@ -125,7 +136,7 @@ def _ask(batches):
     """Task function: the different grams that each chunk's documents contain."""
     for batch in batches:
         texts, found, done = as_bytes(batch.column(2)), defaultdict(set), defaultdict(set)
-        for start, stop in slices(texts):
+        for start, stop in slices(texts, SLICE):
             keys = list(zip(batch.column(0)[start:stop].to_pylist(), batch.column(1)[start:stop].to_pylist()))
             for key, at in _by_key(keys).items():
                 new = set(distinct_words([texts[start + i] for i in at])[0]) - done[key]
@@ -138,56 +149,80 @@ def _ask(batches):
                 ["chunk", "lang", "gram"])
 
 
+def _worst(values: np.ndarray, text: np.ndarray, count: int) -> np.ndarray:
+    """Sum of the WORST largest positive values of each text; ``text`` is sorted."""
+    out, left = np.zeros(count), np.maximum(values, 0)
+    some, first = np.unique(text, return_index=True)
+    for _ in range(WORST if len(some) else 0):
+        most = np.zeros(count)
+        most[some] = np.maximum.reduceat(left, first)
+        out += most
+        at = np.flatnonzero(left == most[text])
+        left[at[np.unique(text[at], return_index=True)[1]]] = 0
+    return out
+
+
 def _score(docs: pa.Table, costs: pa.Table) -> pa.Table:
-    """One chunk's documents with the costs of all grams in them to perplexities."""
-    known = defaultdict(dict)
-    for lang, gram, cost in zip(*(costs.column(c).to_pylist() for c in ("lang", "gram", "cost"))):
-        known[lang][gram] = cost
+    """One chunk's documents with the costs of all grams in them to perplexities and toxicities."""
+    known, excess = defaultdict(dict), defaultdict(dict)
+    for lang, gram, cost, more in zip(*(costs.column(c).to_pylist() for c in ("lang", "gram", "cost", "excess"))):
+        known[lang][gram], excess[lang][gram] = cost, more
     texts = [unpack_text(packed) for packed in docs.column("text").to_pylist()]
-    out = np.full(len(texts), np.nan)
+    out, toxicity = np.full(len(texts), np.nan), np.zeros(len(texts))
     for lang, own in _by_key(docs.column("lang").to_pylist()).items():
-        cost_of, seen = known[lang], {}
-        for start, stop in slices([texts[i] for i in own]):
+        cost_of, excess_of, seen = known[lang], excess[lang], {}
+        for start, stop in slices([texts[i] for i in own], SLICE):
             at = own[start:stop]
             words, which, text = distinct_words([texts[i] for i in at])
+            if not words:
+                continue
             for word in words:
                 if word not in seen:
-                    seen[word] = sum(map(cost_of.__getitem__, grams(word)))
-            costs = np.array([seen[word] for word in words])
+                    parts = grams(word)
+                    seen[word] = sum(map(cost_of.__getitem__, parts)), sum(map(excess_of.__getitem__, parts))
+            costs, more = np.array([seen[word] for word in words]).T
             sizes = np.array([len(word) + 1 for word in words])
-            total = np.bincount(text, costs[which], len(at)) if words else np.zeros(len(at))
             with np.errstate(invalid="ignore"):
-                out[at] = np.exp(total / (np.bincount(text, sizes[which], len(at)) if words else 0))
-    return pa.table({"doc_id": docs.column("doc_id"), "lang": docs.column("lang"), "perplexity": pa.array(out, pa.float64(), from_pandas=True)})
+                out[at] = np.exp(np.bincount(text, costs[which], len(at)) / np.bincount(text, sizes[which], len(at)))
+            toxicity[at] = _worst(more[which], text, len(at))
+    return pa.table({"doc_id": docs.column("doc_id"), "lang": docs.column("lang"),
+                     "perplexity": pa.array(out, pa.float64(), from_pandas=True), "toxicity": pa.array(toxicity)})
 
 
-def perplexities(docs: DataFrame, trusted) -> DataFrame:
-    """(doc_id, lang, perplexity) of each document; null for a text without words."""
+def perplexities(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, lang, perplexity, toxicity) of each document; the perplexity of a text without words is null."""
     texts = _texts(docs).select(F.coalesce(F.shiftright("doc_id", CHUNK), F.lit(0)).alias("chunk"), "doc_id", "lang", "text")
-    counts = written(count_grams(docs, trusted), "gram-counts")
+    counts = written(count_grams(docs, labels), "gram-counts")
     asked = written(texts.select("chunk", "lang", "text").mapInArrow(_ask, "chunk long, lang string, gram string").distinct(), "asked-grams")
-    costs = written(gram_costs(asked.select("lang", "gram").distinct(), counts), "gram-costs")
+    wanted = written(asked.select("lang", "gram").distinct(), "wanted-grams")
+    trusted, toxic = (gram_costs(wanted, counts.where(F.col("toxic") == kind).drop("toxic")) for kind in (False, True))
+    costs = written(trusted.join(toxic.withColumnRenamed("cost", "toxic_cost"), ["lang", "gram"]).select(
+        "lang", "gram", "cost", (F.col("cost") - F.col("toxic_cost")).alias("excess")), "gram-costs")
     packed = pack_text(texts)
     return packed.groupBy("chunk").cogroup(asked.join(costs, ["lang", "gram"]).groupBy("chunk")).applyInArrow(
-        _score, "doc_id long, lang string, perplexity double")
+        _score, "doc_id long, lang string, perplexity double, toxicity double")
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.1,
-                  max_trusted: int = MAX_TRUSTED) -> DataFrame:
-    """(doc_id, lang, perplexity, limit, keep) of each document.
+def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995, slack: float = 1.1) -> DataFrame:
+    """(doc_id, lang, perplexity, limit, keep, toxicity, toxicity_limit) of each document.
 
     ``limit`` is the given quantile of the perplexities of the language's
-    trusted documents, times ``slack``. Texts without words, and languages
-    without trusted text, are kept. A null language is a language of its own.
-    ``labels`` has doc_id, quality and toxic (1 or 0); rows with a null quality
-    are not trusted. Repeated rows are judged alike; a row without an id is
-    judged but never trusted.
+    trusted documents, times ``slack``. ``toxicity`` says how much likelier the
+    document's WORST words are in toxic than in trusted text (the sum of the
+    logarithms); its limit is the same quantile, or LEAST_TOXIC if that is more.
+    Texts without words, and languages without trusted text, are kept; without
+    toxic text in a language only the perplexity counts. A null language is a
+    language of its own. ``labels`` has doc_id, quality and toxic (1 or 0);
+    documents of quality 1 that are not toxic are trusted. Repeated rows are
+    judged alike; a row without an id is judged but is never an example.
     """
-    trusted = docs.sparkSession.sparkContext.broadcast(trusted_ids(labels, max_trusted))
-    scored = written(perplexities(docs, trusted), "perplexities")
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    limits = scored.join(good, "doc_id", "left_semi").groupBy("lang").agg(
-        (F.percentile_approx("perplexity", F.lit(quantile), F.lit(10000)) * slack).alias("limit"))
+    scored = written(perplexities(docs, labels), "perplexities")
+    trusted = ~F.col("toxic")
+    level = lambda column: F.percentile_approx(F.when(trusted, F.col(column)), F.lit(quantile), F.lit(10000))
+    limits = scored.join(examples(labels), "doc_id").groupBy("lang").agg(
+        (level("perplexity") * slack).alias("limit"),
+        F.when(F.max("toxic") & F.max(trusted), F.greatest(level("toxicity"), F.lit(LEAST_TOXIC))).alias("toxicity_limit"))
     # One row for each language.
+    within = [F.coalesce(F.col(value) <= F.col(limit), F.lit(True)) for value, limit in (("perplexity", "limit"), ("toxicity", "toxicity_limit"))]
     return scored.join(F.broadcast(limits), "lang", "left").select(
-        "doc_id", "lang", "perplexity", "limit", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("keep"))
+        "doc_id", "lang", "perplexity", "limit", (within[0] & within[1]).alias("keep"), "toxicity", "toxicity_limit")

@@ -205,6 +205,25 @@ def test_quality_keeps_good_text_and_rejects_noise(spark, nothing):
     assert quality.judge_quality(nothing, labels).count() == 0
 
 
+def test_quality_rejects_unseen_toxic_documents(spark):
+    rng = random.Random(6)
+    vocabulary = [sentence(rng, 1) for _ in range(300)]
+    insults = ["blockhead", "dunderhead", "nincompoop"]  # made up for the test, as are the texts
+
+    def text(toxic):
+        words = rng.choices(vocabulary, k=150)
+        for insult in rng.choices(insults, k=4 * toxic):
+            words[rng.randrange(150)] = insult
+        return " ".join(words)
+
+    toxic = {i: i % 4 == 0 for i in range(400)}
+    rows = spark.createDataFrame([(i, text(bad), "en") for i, bad in toxic.items()], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(toxic[i])) for i in range(200)], "doc_id long, quality int, toxic int")
+    unseen = [r for r in quality.judge_quality(rows, labels).collect() if r.doc_id >= 200]
+    assert sum(not r.keep for r in unseen if toxic[r.doc_id]) >= 45
+    assert sum(r.keep for r in unseen if not toxic[r.doc_id]) >= 147
+
+
 def test_gram_costs_are_probabilities(spark):
     counts = spark.createDataFrame([("en", g, n) for g, n in (("aaab", 3), ("aaac", 1), ("baab", 2), ("caaa", 1), ("abca", 4))], "lang string, gram string, n long")
     letters = [chr(c) for c in range(97, 123)]
