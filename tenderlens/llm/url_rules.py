@@ -2,8 +2,8 @@
 
 Host rules come first: the longest rule that fits decides. For all other
 addresses, frequent-pattern mining over labelled addresses finds combinations
-of address tokens that mostly mean unwanted pages. Rules are kept by support
-and confidence, dropped where a shorter rule is as sure, and matched through an
+of address tokens that mostly mean unwanted pages. Rules are kept by number of
+examples and confidence, whatever the size of the table, dropped where a shorter rule is as sure, and matched through an
 index from each rule's rarest token.
 """
 
@@ -13,8 +13,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlens.llm.store import written
+
 BLOCK, ALLOW = "block", "allow"
 _UNWANTED = "label=block"
+#: A rule's confidence must lie so many standard errors above the share of unwanted pages.
+_ERRORS = 2.0
 
 
 def host_of(url: Column) -> Column:
@@ -53,13 +57,28 @@ def tokens_of(url: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(domains, start, folders, ending, query)))
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Token combinations (tokens, confidence, support) that mean unwanted pages, from (url, unwanted)."""
-    baskets = labelled.where("unwanted is not null").select(F.concat(
-        tokens_of(F.col("url")), F.when(F.col("unwanted"), F.array(F.lit(_UNWANTED))).otherwise(F.array())).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0] == _UNWANTED).select(
-        F.array_sort("antecedent").alias("tokens"), "confidence", "support")
+def surely(share: Column, count: Column) -> Column:
+    """Lower end of the Wilson interval of a share seen in ``count`` examples."""
+    z = _ERRORS ** 2
+    spread = _ERRORS * F.sqrt(share * (1 - share) / count + z / (4 * count * count))
+    return (share + z / (2 * count) - spread) / (1 + z / count)
+
+
+def mine_rules(labelled: DataFrame, min_examples: int, min_confidence: float) -> DataFrame:
+    """Token combinations (tokens, confidence, support) that mean unwanted pages, from (url, unwanted).
+
+    At least ``min_examples`` unwanted pages have all tokens of a rule, and its
+    confidence is surely above the share of unwanted pages among all examples.
+    """
+    baskets = written(labelled.where("unwanted is not null").select(F.concat(
+        tokens_of(F.col("url")), F.when(F.col("unwanted"), F.array(F.lit(_UNWANTED))).otherwise(F.array())).alias("items")), "url-examples")
+    total, unwanted = baskets.agg(F.count("*"), F.count_if(F.array_contains("items", _UNWANTED))).first()
+    # Half an example less, as the product with the total may be rounded up.
+    support = min(1.0, max(0.0, min_examples - 0.5) / max(1, total))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+    rules = model.associationRules.where(F.col("consequent")[0] == _UNWANTED).where(F.lit(unwanted >= min_examples)) \
+        .where(surely(F.col("confidence"), F.col("support") * total / F.col("confidence")) > unwanted / max(1, total)) \
+        .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
     # A rule adds nothing if one with fewer of its tokens is at least as sure.
     shorter = rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("as_sure"), F.explode("tokens").alias("token"))
     beaten = rules.withColumn("token", F.explode("tokens")).join(shorter, "token").where(
@@ -78,7 +97,7 @@ def match_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, host_rules: dict[str, str],
-               min_support: float = 0.0005, min_confidence: float = 0.5) -> DataFrame:
+               min_examples: int = 20, min_confidence: float = 0.5) -> DataFrame:
     """Verdict on each page's address: page_id, host, path, rule, verdict.
 
     ``labelled`` holds example addresses (url, unwanted). ``rule`` is the host
@@ -91,7 +110,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, host_rules: dict[str, str]
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), url).select(
         "page_id", host_of(url).alias("host"), path_of(url).alias("path"), tokens_of(url).alias("tokens"))
     pages = pages.withColumn("fits", fitting_rule(F.col("host"), F.col("path"), host_rules))
-    rules = mine_rules(labelled, min_support, min_confidence)
+    rules = mine_rules(labelled, min_examples, min_confidence)
     blocked = match_rules(pages.where("fits is null").select("tokens").distinct(), rules).withColumn("mined", F.lit(BLOCK))
     return pages.join(blocked, "tokens", "left").select(
         "page_id", "host", "path", "fits.rule", F.coalesce("fits.verdict", "mined", F.lit(ALLOW)).alias("verdict"))

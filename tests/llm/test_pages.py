@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 
 import pytest
 
@@ -35,7 +36,7 @@ def test_url_parts_and_rules(spark):
     labelled = [("http://spam.org/buy/%d" % i, True) for i in range(9)] + [("http://good.org/read/%d" % i, False) for i in range(9)] + [(None, None)]
     pages = spark.createDataFrame([(i, u, "x") for i, u in urls.items()], "page_id long, url string, rule string")
     examples = spark.createDataFrame(labelled, "url string, unwanted boolean")
-    got = {r.page_id: tuple(r)[1:] for r in url_rules.judge_urls(pages, examples, rules, 0.1, 0.8).collect()}
+    got = {r.page_id: tuple(r)[1:] for r in url_rules.judge_urls(pages, examples, rules, 2, 0.8).collect()}
     assert got == {
         1: ("www.example.com", "/en/1", "www.example.com/en/", "allow"), 2: ("a.example.com", "/en/2", "example.com/en/", "block"),
         3: ("myexample.com", "/en/3", "com/", "allow"), 4: ("x.net", "/es/", "net/es/", "block"), 5: ("x.net", "/fr/", None, "allow"),
@@ -44,6 +45,23 @@ def test_url_parts_and_rules(spark):
     assert url_rules.judge_urls(pages.limit(0), examples.limit(0), rules).count() == 0
 
 
+@pytest.mark.parametrize("count", [600, 6000])
+def test_mined_verdicts_hold_for_other_addresses_at_any_size(spark, count):
+    rng = random.Random(count)
+
+    def example():
+        folder = rng.choice(["casino", "news", "wiki", "blog"])
+        # Half of the addresses have a folder of their own, which says nothing.
+        own = "/" + "".join(rng.choices("abcdefghij", k=3)) if rng.random() < 0.5 else ""
+        return f"http://site.org/{folder}{own}", rng.random() < (0.9 if folder == "casino" else 0.1)
+
+    examples = spark.createDataFrame([example() for _ in range(count)], "url string, unwanted boolean")
+    others = [example()[0] for _ in range(500)]
+    pages = spark.createDataFrame(list(enumerate(others)), "page_id long, url string")
+    blocked = {r.page_id for r in url_rules.judge_urls(pages, examples, {}).collect() if r.verdict == "block"}
+    assert blocked == {i for i, url in enumerate(others) if "casino" in url}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a piece model")
 def test_pieces_match_the_library_and_decode(spark):
     import sentencepiece
