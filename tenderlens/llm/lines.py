@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 from tenderlens.llm.store import pack_text, unpack_text, written
 from tenderlens.llm.words import SPACED, as_bytes, read_words, slices
 
-#: Shorter lines are never compared: they say too little to be copies.
-MIN_WORDS = 4
 #: From this length on, one changed word leaves two lines alike.
 NEAR_WORDS = 10
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -71,7 +69,7 @@ def _describe(batches):
             lines = [line for some in split for line in some]
             counts = np.fromiter(map(len, split), np.int64, len(split))
             sums, second = _Sums(lines), _Sums(lines, _BASES[1])
-            at = np.flatnonzero(sums.size >= MIN_WORDS)
+            at = np.flatnonzero(sums.size)
             owner = np.repeat(np.arange(len(split)), counts)
             number = np.arange(len(lines)) - np.repeat(np.cumsum(counts) - counts, counts)
             near = np.flatnonzero(sums.size >= NEAR_WORDS)
@@ -185,9 +183,8 @@ def remove_repeated_lines(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataF
 
     Returns doc_id, n_lines, removed_lines (line numbers from 0), text and the
     columns named in ``carry``; others are ignored. The earliest line is the
-    one with the smallest doc_id and, within it, the smallest number. Lines of
-    at least MIN_WORDS words are compared by their words; from NEAR_WORDS words
-    on, a line also repeats an earlier one if one word was replaced, added,
+    one with the smallest doc_id and, within it, the smallest number. Lines are
+    compared by their words, so those without any stay; from NEAR_WORDS words on, a line also repeats an earlier one if one word was replaced, added,
     left out or moved a little. All lines are judged on the given texts. Null
     and empty texts give an empty text; a row without an id stays as it is;
     rows that share an id are read as one document, so repeated rows lose the

@@ -84,7 +84,7 @@ def test_lines(docs, nothing, texts):
         split, gone = (texts[i] or "").split("\n"), []
         for n, line in enumerate(split):
             words = line.encode().split()
-            if len(words) < lines.MIN_WORDS:
+            if not words:
                 continue
             near = [o for o in earlier if o == words or len(words) >= lines.NEAR_WORDS <= len(o) and lines.alike(o, words)]
             if near:
@@ -95,6 +95,12 @@ def test_lines(docs, nothing, texts):
     assert lines.remove_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_are_compared_too(spark):
+    rows = spark.createDataFrame([(1, "Home\n\nRead more\nx"), (2, "Read  more\n\n \nHome\ny\nHome")], "doc_id long, text string")
+    got = by_id(lines.remove_repeated_lines(rows).collect())
+    assert got[1].removed_lines == [] and got[2].removed_lines == [0, 3, 5] and got[2].text == "\n \ny"
+
+
 @pytest.mark.parametrize("a, b, expected", [
     ("a b c", "a b c", True), ("a b c", "a x c", True), ("a b c", "a b", True), ("a b c", "b c a", True),
     ("a b c d", "a x c y", False), ("a b c d", "a b", False), ("", "a", True), ("a b c", "x a b", True)])
