@@ -63,9 +63,9 @@ def test_all_stages(spark, folder):
     out = corpus_pipeline.run(spark, folder)
     rows = out.collect()
     ids = {r.doc_id for r in rows}
-    assert out.columns == ["doc_id", "n_pieces", "piece_ids"]
+    assert out.columns == ["doc_id", "n_pieces", "piece_ids", "restored"]
     assert len(ids & set(range(40))) >= 39 and 42 not in ids
-    assert all(r.n_pieces == len(r.piece_ids) for r in rows)
+    assert all(r.n_pieces == len(r.piece_ids) and r.restored for r in rows)
 
 
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
