@@ -9,6 +9,7 @@ inside to their end, so every record has one owner.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 import zlib
@@ -25,7 +26,7 @@ MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 8 << 20
 _READ = 1 << 16
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+_RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, intact boolean, payload binary"
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None,
@@ -118,8 +119,12 @@ def _parse(content: bytes) -> tuple:
     kind = fields["WARC-Type"]
     payload = block.partition(b"\r\n\r\n")[2] if kind == "response" else None
     size = len(payload) if payload is not None else int(fields["Payload-Length"]) if "Payload-Length" in fields else None
-    digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha256:") or None
-    return number("WARC-Record-ID"), fields.get("WARC-Target-URI"), kind, number("WARC-Refers-To"), size, digest, payload
+    named = fields.get("WARC-Payload-Digest", "")
+    digest, intact = named.removeprefix("sha256:") or None, None
+    if payload is not None:
+        digest = hashlib.sha256(payload).hexdigest()
+        intact = named == f"sha256:{digest}" if named.startswith("sha256:") else None
+    return number("WARC-Record-ID"), fields.get("WARC-Target-URI"), kind, number("WARC-Refers-To"), size, digest, intact, payload
 
 
 def read_range(file, start: int, stop: int, size: int):
@@ -134,9 +139,12 @@ def read_range(file, start: int, stop: int, size: int):
 
 
 def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Records of the archives in ``files`` (path, length): page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload.
+    """Records of the archives in ``files`` (path, length): page_id, url, record_type, refers_to, payload_bytes, payload_digest, intact, payload.
 
-    A revisit's payload is null; its size and digest are those of the payload it points to.
+    A response's digest is that of the payload as read; ``intact`` says whether
+    its header names the same, and is null without a SHA-256 digest there. A
+    revisit's payload is null; its size and digest are those of the payload it
+    points to.
     """
     ranges = files.where("length > 0").select("path", "length", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
@@ -160,6 +168,6 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+    kinds = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.binary())
     names = [field.split()[0] for field in _RECORD.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)

@@ -29,6 +29,16 @@ def test_archives_round_trip(spark, out_dir):
     assert archives.read_archives(archives.write_archives(pages.limit(0), f"{out_dir}/none")).count() == 0
 
 
+def test_a_changed_payload_is_reported(spark, out_dir):
+    digest = hashlib.sha256(b"as written").hexdigest()
+    with open(f"{out_dir}/a.warc.gz", "wb") as file:
+        for page_id, payload in ((1, b"as written"), (2, b"as wr1tten")):  # the second is corrupted for the test
+            file.write(archives.record(page_id, "http://a", payload, digest, len(payload), None, "1970-01-01T00:00:00Z"))
+    got = {r.page_id: r for r in archives.read_archives(archives.list_archives(spark, out_dir)).collect()}
+    assert got[1].intact and got[1].payload_digest == digest
+    assert got[2].intact is False and got[2].payload_digest == hashlib.sha256(b"as wr1tten").hexdigest()
+
+
 def test_url_parts_and_rules(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
     urls = {1: "HTTP://WWW.Example.com/en/1?q=http://x.net/es/", 2: "https://a.example.com/en/2#t", 3: "http://myexample.com/en/3", 4: "http://x.net/es/",
