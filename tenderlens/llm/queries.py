@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.llm import archives, leaks, licenses, lines, passages, pieces, quality, simhash
+from tenderlens.llm import archives, centroids, divergence, leaks, licenses, lines, page_text, passages, pieces, quality, simhash
 from tenderlens.llm.store import shared_folder
 
 
@@ -73,3 +73,18 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{shared_folder(spark)}/web-archives-{uuid.uuid4().hex}"
     records = archives.read_archives(archives.write_archives(_table(spark, data_dir, "pages"), folder))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_text(_table(spark, data_dir, "pages"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every complete 64-component embedding."""
+    return centroids.cluster(centroids.scaled_vectors(_table(spark, data_dir, "embeddings"), 64))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return divergence.audit_sources(_table(spark, data_dir, "documents"))
