@@ -49,3 +49,8 @@ def pack_text(df: DataFrame, column: str = "text") -> DataFrame:
 def unpack_text(packed: bytes) -> bytes:
     """The UTF-8 bytes of a text that ``pack_text`` compressed."""
     return zstandard.ZstdDecompressor().decompress(packed)
+
+
+def unpacked_size(packed: bytes) -> int:
+    """Bytes of a text that ``pack_text`` compressed."""
+    return zstandard.frame_content_size(packed)
