@@ -13,21 +13,26 @@ to that, so the same search finds exactly the merged pieces.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.words import as_bytes
+from tenderlens.llm.words import as_bytes, slices
 
 SPACE = "▁"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: A character without a piece; it is written as the pieces of its bytes.
 _OTHER = -2
 _NORMAL, _USER, _BYTE = 1, 4, 6
-#: Words kept with their pieces in a task before it starts afresh.
-_KEPT_WORDS = 1_000_000
+#: Characters of words kept with their pieces in a task before it starts afresh.
+_KEPT_LETTERS = 2_000_000
+#: Text bytes split into words at once.
+SLICE = 2 << 20
+#: Longer words are searched alone, so many places at a time.
+LONG, PLACES = 24, 1 << 14
 
 
 def _hash(codes: np.ndarray) -> np.uint64:
@@ -53,6 +58,7 @@ class Vocabulary:
     powers: np.ndarray = None  # step to the power of each piece's length
     left: np.ndarray = None  # the two pieces that a piece was merged from; -1 for single characters
     right: np.ndarray = None
+    joined: np.ndarray = None  # pairs of neighbouring characters within pieces
     longest: int = 0
     seen: tuple = field(default=None, repr=False)
 
@@ -97,6 +103,7 @@ def load_vocabulary(model: bytes) -> Vocabulary:
             if halves or len(pieces[i]) == 1:
                 reached.append(i)
         usable = np.array(reached)
+    vocabulary.joined = np.unique(np.array([ord(a) << 32 | ord(b) for i in usable for a, b in zip(pieces[i], pieces[i][1:])], np.int64))
     order = usable[np.argsort(hashes[usable])]
     vocabulary.keys, vocabulary.ids = hashes[order], order
     return vocabulary
@@ -159,12 +166,44 @@ def _may_follow(v: Vocabulary, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def encode_words(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all words in a row, and how many each word has."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    long = np.flatnonzero(lengths > LONG)
+    if len(long):
+        # No piece reaches across a pair of characters that stands in none.
+        parts = [_cut_apart(v, words[i]) for i in long]
+        some = [words[i] for i in np.flatnonzero(lengths <= LONG)]
+        ids, counts = _encode_parts(v, some + [part for word in parts for part in word])
+        owners = np.concatenate((np.flatnonzero(lengths <= LONG), np.repeat(long, [len(word) for word in parts])))
+        sums = np.bincount(owners, counts, len(words)).astype(np.int64)
+        first = np.cumsum(counts) - counts
+        begins = np.zeros(len(words), np.int64)
+        begins[owners[::-1]] = first[::-1]  # a word begins with its first part
+        return gather(ids, begins, sums), sums
+    return _encode_parts(v, words)
+
+
+def _cut_apart(v: Vocabulary, word: str) -> list[str]:
+    """Parts of a word that are encoded apart from each other."""
+    codes = np.frombuffer(word.encode("utf-32-le"), "<u4").astype(np.int64)
+    pairs = codes[:-1] << 32 | codes[1:]
+    at = np.minimum(np.searchsorted(v.joined, pairs), len(v.joined) - 1) if len(v.joined) else np.zeros(len(pairs), int)
+    cuts = np.flatnonzero(v.joined[at] != pairs) + 1 if len(v.joined) else np.arange(1, len(codes))
+    return [word[a:b] for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(word)])]
+
+
+def _encode_parts(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(lengths, kind="stable")
     ids, counts = [], np.zeros(len(words), np.int64)
     for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
         size = int(lengths[group[0]]) if len(group) else 0
-        rows = max(1, (1 << 20) // max(size, 1))
+        if size > LONG:
+            for i in group:
+                found = _encode_long(v, np.frombuffer(words[i].encode("utf-32-le"), "<u4"))
+                ids.append(found)
+                counts[i] = len(found)
+            continue
+        rows = max(1, (1 << 18) // max(size, 1))
         for at in range(0, len(group) if size else 0, rows):
             some = group[at:at + rows]
             codes = np.frombuffer("".join([words[i] for i in some]).encode("utf-32-le"), "<u4").reshape(len(some), size)
@@ -177,6 +216,56 @@ def encode_words(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarra
     return gather(flat, begins, counts), counts
 
 
+def _encode_long(v: Vocabulary, codes: np.ndarray) -> np.ndarray:
+    """Viterbi over one long word: the pieces at many places, and which may follow which, are looked up together."""
+    size, wide = len(codes), codes.astype(np.uint64) + np.uint64(1)
+    best, last, back = [0.0] + [-np.inf] * size, [-1] * (size + 1), [0] * (size + 1)
+    for low in range(0, size, PLACES):
+        high, begin = min(low + PLACES, size), max(0, low - v.longest)
+        starts, ends, pieces = [], [], []
+        hashes = np.zeros(high - begin + 1, np.uint64)
+        for length in range(1, min(v.longest, high - begin) + 1):
+            hashes = hashes[:-1] * _STEP + wide[begin + length - 1:high]
+            found = v.find(hashes)
+            if length == 1:
+                found = np.where(found < 0, _OTHER, found)
+            at = np.flatnonzero(found != -1)
+            at = at[at + begin + length > low]
+            starts.append(at + begin)
+            ends.append(at + begin + length)
+            pieces.append(found[at])
+        start, end, piece = (np.concatenate(x) for x in (starts, ends, pieces))
+        order = np.argsort(end, kind="stable")  # of equal ends the shorter piece comes first
+        start, end, piece = start[order], end[order], piece[order]
+        # Pieces that end at each place; before ``low`` that is known.
+        many = np.bincount(end, minlength=high + 1)
+        many[begin:low + 1] = 1
+        first = np.cumsum(many) - many
+        ending = np.concatenate((np.array(last[begin:low + 1]), piece)) if low + 1 > begin else piece
+        first -= first[begin]
+        before = np.repeat(first[start], many[start]) + np.arange(many[start].sum()) - np.repeat(np.cumsum(many[start]) - many[start], many[start])
+        fits = np.ones(len(before), bool)
+        if v.greedy:
+            a, b = ending[before], np.repeat(piece, many[start])
+            both = (a >= 0) & (b >= 0)
+            fits[both] = _may_follow(v, a[both], b[both])
+        offset = np.cumsum(many[start]) - many[start]
+        chosen = dict.fromkeys(range(begin, low + 1), 0)
+        fits, scores = fits.tolist(), np.where(piece >= 0, v.scores[piece], -1e6).tolist()
+        number = 0
+        for k, (s, e, p, o) in enumerate(zip(start.tolist(), end.tolist(), piece.tolist(), offset.tolist())):
+            number = number + 1 if k and e == held else 0
+            held = e
+            if s in chosen and fits[o + chosen[s]] and best[s] + scores[k] > best[e]:
+                best[e], last[e], back[e], chosen[e] = best[s] + scores[k], p, s, number
+    out, at = [], size
+    while at:
+        out.append((last[at], codes[at - 1]))
+        at = back[at]
+    piece, code = (np.array(x) for x in zip(*reversed(out)))
+    return _with_bytes(v, np.zeros(len(piece), np.int64), piece, code.astype(np.int64) + 1, 1)[0]
+
+
 def gather(flat: np.ndarray, begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The runs of ``flat`` with the given beginnings and lengths, one after the other."""
     return flat[np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
@@ -271,21 +360,26 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     def of(batches):
         v = shared.value
         number: dict[str, int] = {}
-        flat, begins, counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        flat, begins, counts, letters = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64), 0
         for batch in batches:
-            if len(number) > _KEPT_WORDS:
-                number, flat, begins, counts = {}, flat[:0], begins[:0], counts[:0]
-            known, used = len(number), []
-            for text in as_bytes(batch.column(1)):
-                words = split_words(text.decode(), v.prefix)
-                used.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)))
-            ids, sizes = encode_words(v, list(number)[known:])
-            begins = np.concatenate((begins, len(flat) + np.cumsum(sizes) - sizes))
-            flat, counts = np.concatenate((flat, ids.astype(np.int32))), np.concatenate((counts, sizes))
-            per_doc = [int(counts[u].sum()) for u in used]
-            used = np.concatenate(used) if used else np.zeros(0, np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *per_doc]), pa.int32()), pa.array(gather(flat, begins[used], counts[used])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["doc_id", "text", "piece_ids"])
+            texts = as_bytes(batch.column(1))
+            for start, stop in slices(texts, SLICE):
+                if letters > _KEPT_LETTERS:
+                    number, flat, begins, counts, letters = {}, flat[:0].copy(), begins[:0].copy(), counts[:0].copy(), 0
+                known, used = len(number), []
+                for text in texts[start:stop]:
+                    words = split_words(text.decode(), v.prefix)
+                    used.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)))
+                new = list(islice(number, known, None))
+                letters += sum(map(len, new))
+                ids, sizes = encode_words(v, new)
+                begins = np.concatenate((begins, len(flat) + np.cumsum(sizes) - sizes))
+                flat, counts = np.concatenate((flat, ids.astype(np.int32))), np.concatenate((counts, sizes))
+                per_doc = [int(counts[u].sum()) for u in used]
+                used = np.concatenate(used)
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *per_doc]), pa.int32()), pa.array(gather(flat, begins[used], counts[used])))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, stop - start), batch.column(1).slice(start, stop - start), lists], ["doc_id", "text", "piece_ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         of, "doc_id long, text string, piece_ids array<int>")

@@ -236,3 +236,21 @@ def test_gram_costs_are_probabilities(spark):
     asked = spark.createDataFrame([("en", "aaa" + c) for c in letters], "lang string, gram string")
     total = sum(2.718281828459045 ** -r.cost for r in quality.gram_costs(asked, counts).collect())
     assert 0.9 < total <= 1.0 + 1e-9
+
+
+def test_quality_of_little_text(spark):
+    """A language whose trusted text has no character group seen just once or twice."""
+    docs = spark.createDataFrame([(1, "dog cat dog cat dog cat dog", "en"), (2, "dog", "en")], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    assert all(r.keep for r in quality.judge_quality(docs, labels).collect())
+
+
+def test_quality_in_small_chunks(spark, docs, monkeypatch):
+    """Neighbours dealt to several tasks, and rows without an id, are judged as they are together."""
+    labels = spark.createDataFrame([(i, 1, int(i % 7 == 0)) for i in range(0, 60, 2)], "doc_id long, quality int, toxic int")
+    key = lambda r: (r.doc_id is None, r.doc_id or 0)
+    whole = sorted(quality.judge_quality(docs, labels).collect(), key=key)
+    monkeypatch.setattr(quality, "CHUNK", 2_000)
+    parts = sorted(quality.judge_quality(docs, labels).collect(), key=key)
+    assert [(r.doc_id, r.keep) for r in parts] == [(r.doc_id, r.keep) for r in whole]
+    assert all(a.perplexity == pytest.approx(b.perplexity) for a, b in zip(parts, whole) if a.perplexity)
