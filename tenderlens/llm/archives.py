@@ -164,7 +164,8 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
                     if rows:
                         yield _batch(rows)
 
-    return ranges.repartition("path", "start").mapInArrow(read, _RECORD)
+    # The table of ranges is tiny; with a number given, it isn't merged into one task.
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(read, _RECORD)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
