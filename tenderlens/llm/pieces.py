@@ -12,6 +12,7 @@ to that, so the same search finds exactly the merged pieces.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass, field
 from itertools import islice
 
@@ -28,7 +29,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _OTHER = -2
 _NORMAL, _USER, _BYTE = 1, 4, 6
 #: Characters of words kept with their pieces in a task before it starts afresh.
-_KEPT_LETTERS = 2_000_000
+_KEPT_LETTERS = 4_000_000
 #: Text bytes split into words at once.
 SLICE = 2 << 20
 #: Longer words are searched alone, so many places at a time.
@@ -54,6 +55,7 @@ class Vocabulary:
     prefix: bool
     keys: np.ndarray = None  # sorted hashes of pieces, and their ids
     ids: np.ndarray = None
+    likely: np.ndarray = None  # whether a piece's hash begins with these bits
     hashes: np.ndarray = None
     powers: np.ndarray = None  # step to the power of each piece's length
     left: np.ndarray = None  # the two pieces that a piece was merged from; -1 for single characters
@@ -64,8 +66,12 @@ class Vocabulary:
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Ids of the pieces with the given hashes, -1 where there is none."""
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, self.ids[at], -1)
+        out = np.full(len(hashes), -1)
+        some = np.flatnonzero(self.likely[hashes >> np.uint64(43)])  # most substrings are no pieces
+        probes = hashes[some]
+        at = np.minimum(np.searchsorted(self.keys, probes), len(self.keys) - 1)
+        out[some] = np.where(self.keys[at] == probes, self.ids[at], -1)
+        return out
 
 
 def load_vocabulary(model: bytes) -> Vocabulary:
@@ -106,6 +112,8 @@ def load_vocabulary(model: bytes) -> Vocabulary:
     vocabulary.joined = np.unique(np.array([ord(a) << 32 | ord(b) for i in usable for a, b in zip(pieces[i], pieces[i][1:])], np.int64))
     order = usable[np.argsort(hashes[usable])]
     vocabulary.keys, vocabulary.ids = hashes[order], order
+    vocabulary.likely = np.zeros(1 << 21, bool)
+    vocabulary.likely[vocabulary.keys >> np.uint64(43)] = True
     return vocabulary
 
 
@@ -348,6 +356,39 @@ def split_words(text: str, prefix: bool) -> list[str]:
     return [word for word in [*out, held] if word]
 
 
+def _numbering() -> defaultdict[str, int]:
+    """Gives each new word the next number."""
+    number = defaultdict()
+    number.default_factory = number.__len__
+    return number
+
+
+def _encoded(batches, v: Vocabulary):
+    """Task function: batches of (doc_id, text) with their piece ids."""
+    number, letters = _numbering(), 0
+    flat, begins, counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        texts = as_bytes(batch.column(1))
+        for start, stop in slices(texts, SLICE):
+            if letters > _KEPT_LETTERS:
+                number, letters = _numbering(), 0
+                flat, begins, counts = flat[:0].copy(), begins[:0].copy(), counts[:0].copy()
+            known, used = len(number), []
+            for text in texts[start:stop]:
+                words = split_words(text.decode(), v.prefix)
+                used.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
+            new = list(islice(number, known, None))
+            letters += sum(map(len, new))
+            ids, sizes = encode_words(v, new)
+            begins = np.concatenate((begins, len(flat) + np.cumsum(sizes) - sizes))
+            flat, counts = np.concatenate((flat, ids.astype(np.int32))), np.concatenate((counts, sizes))
+            per_doc = [int(counts[u].sum()) for u in used]
+            used = np.concatenate(used)
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *per_doc]), pa.int32()), pa.array(gather(flat, begins[used], counts[used])))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(start, stop - start), batch.column(1).slice(start, stop - start), lists], ["doc_id", "text", "piece_ids"])
+
+
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """(doc_id, text, piece_ids) of each document.
 
@@ -356,53 +397,68 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
     rows without an id are encoded like any other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_vocabulary(model))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        lambda batches: _encoded(batches, shared.value), "doc_id long, text string, piece_ids array<int>")
 
-    def of(batches):
-        v = shared.value
-        number: dict[str, int] = {}
-        flat, begins, counts, letters = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64), 0
-        for batch in batches:
-            texts = as_bytes(batch.column(1))
-            for start, stop in slices(texts, SLICE):
-                if letters > _KEPT_LETTERS:
-                    number, flat, begins, counts, letters = {}, flat[:0].copy(), begins[:0].copy(), counts[:0].copy(), 0
-                known, used = len(number), []
-                for text in texts[start:stop]:
-                    words = split_words(text.decode(), v.prefix)
-                    used.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)))
-                new = list(islice(number, known, None))
-                letters += sum(map(len, new))
-                ids, sizes = encode_words(v, new)
-                begins = np.concatenate((begins, len(flat) + np.cumsum(sizes) - sizes))
-                flat, counts = np.concatenate((flat, ids.astype(np.int32))), np.concatenate((counts, sizes))
-                per_doc = [int(counts[u].sum()) for u in used]
-                used = np.concatenate(used)
-                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *per_doc]), pa.int32()), pa.array(gather(flat, begins[used], counts[used])))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, stop - start), batch.column(1).slice(start, stop - start), lists], ["doc_id", "text", "piece_ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        of, "doc_id long, text string, piece_ids array<int>")
+@dataclass
+class Speller:
+    """The bytes of every piece, in a row."""
 
+    letters: np.ndarray
+    begins: np.ndarray
+    sizes: np.ndarray
+    prefix: bool
 
-def decode(encoded: DataFrame, model: bytes) -> DataFrame:
-    """Add ``decoded``, the text that each row's ``piece_ids`` spell; null ids give an empty text."""
-    v = load_vocabulary(model)
+    def text(self, ids: np.ndarray) -> str:
+        spelled = gather(self.letters, self.begins[ids], self.sizes[ids]).tobytes()
+        return (spelled[1:] if self.prefix and spelled[:1] == b" " else spelled).decode(errors="replace")
+
+
+def speller(v: Vocabulary) -> Speller:
+    """What decoding needs of a vocabulary."""
     spelled = [p.replace(SPACE, " ").encode() for p in v.pieces]
     for value, piece in enumerate(v.bytes_at):
         if piece >= 0:
             spelled[piece] = bytes([value])
     sizes = np.array([len(s) for s in spelled])
-    shared = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(sizes) - sizes, sizes, v.prefix))
+    return Speller(np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(sizes) - sizes, sizes, v.prefix)
+
+
+def _texts(lists: pa.Array, spell: Speller) -> list[str]:
+    return [spell.text(row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)) for row in lists]
+
+
+def decode(encoded: DataFrame, model: bytes) -> DataFrame:
+    """Add ``decoded``, the text that each row's ``piece_ids`` spell; null ids give an empty text."""
+    shared = encoded.sparkSession.sparkContext.broadcast(speller(load_vocabulary(model)))
 
     def of(batches):
-        letters, begins, sizes, prefix = shared.value
         for batch in batches:
-            texts = []
-            for row in batch.column(batch.schema.get_field_index("piece_ids")):
-                ids = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
-                text = gather(letters, begins[ids], sizes[ids]).tobytes()
-                texts.append((text[1:] if prefix and text[:1] == b" " else text).decode(errors="replace"))
+            texts = _texts(batch.column(batch.schema.get_field_index("piece_ids")), shared.value)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(of, encoded.withColumn("decoded", F.lit("")).schema)
+
+
+def encode_and_check(docs: DataFrame, model: bytes) -> DataFrame:
+    """(doc_id, n_pieces, piece_ids, restored): the pieces of each document, and whether decoding them gives its text back.
+
+    The same task encodes and decodes, so a text passes through it once. Odd
+    rows are treated as by ``encode``; an empty text is restored. The space
+    mark itself is decoded as a space.
+    """
+    v = load_vocabulary(model)
+    shared = docs.sparkSession.sparkContext.broadcast((v, speller(v)))
+
+    def of(batches):
+        v, spell = shared.value
+        for batch in _encoded(batches, v):
+            ids = batch.column(2)
+            given = (text.decode().replace(SPACE, " ") for text in as_bytes(batch.column(1)))
+            restored = [text == back for text, back in zip(given, _texts(ids, spell))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), ids.value_lengths(), ids, pa.array(restored, pa.bool_())], ["doc_id", "n_pieces", "piece_ids", "restored"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        of, "doc_id long, n_pieces int, piece_ids array<int>, restored boolean")

@@ -43,18 +43,9 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
 
 
-def encoded_and_decoded(docs: DataFrame) -> DataFrame:
-    """Piece ids of each document, and whether decoding them gives the text back."""
-    model = piece_model()
-    decoded = pieces.decode(pieces.encode(docs, model), model)
-    # The space mark itself is decoded as a space.
-    given = F.replace(F.coalesce("text", F.lit("")), F.lit(pieces.SPACE), F.lit(" "))
-    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == given).alias("restored"))
-
-
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
-    return encoded_and_decoded(_table(spark, data_dir, "documents"))
+    return pieces.encode_and_check(_table(spark, data_dir, "documents"), piece_model())
 
 
 def cut_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
