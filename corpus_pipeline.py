@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.llm import leaks, lines, quality, simhash
-from tenderlens.llm.queries import encoded_and_decoded
+from tenderlens.llm import leaks, lines, pieces, quality, simhash
+from tenderlens.llm.queries import piece_model
 from tenderlens.llm.store import written
 
 
@@ -55,7 +55,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids of each document, and whether decoding them gives its text back."""
-    return encoded_and_decoded(docs)
+    return pieces.encode_and_check(docs, piece_model())
 
 
 STAGES = [
