@@ -7,6 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tenderlens.session import materialize
+
+# Groups of at most this many rows are sent to every task.
+MAX_SENT_GROUPS = 200_000
+
 
 def combine_single_rows(*frames: DataFrame) -> DataFrame:
     """Merge several one-row aggregates into one row.
@@ -59,3 +64,15 @@ def skew_safe_left_join(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     unmatched = left.join(right.select(*keys), keys, "left_anti").select(
         *[F.col(c) for c in left.columns], *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
     return matched.unionByName(unmatched.select(*matched.columns))
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys) -> DataFrame:
+    """Add each group's columns to its rows (left join).
+
+    The aggregate is computed once and counted: a small one goes to every task,
+    so that the rows aren't shuffled by a few frequent keys; a large one is
+    joined as Spark decides.
+    """
+    groups = materialize(groups)
+    small = groups.count() <= MAX_SENT_GROUPS
+    return rows.join(F.broadcast(groups) if small else groups, keys, "left")

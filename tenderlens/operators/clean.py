@@ -243,7 +243,7 @@ def clean_contract_documents(docs: DataFrame) -> DataFrame:
 def datemodified_missing_share(docs: DataFrame) -> DataFrame:
     """Share of contract documents without a modification date (before removal)."""
     missing = F.col("datemodified").isNull() | F.col("datemodified").isin(*NULL_TOKENS)
-    return docs.agg((F.count_if(missing) / F.count("*")).alias("missing_share"))
+    return docs.agg(F.try_divide(F.count_if(missing), F.count("*")).alias("missing_share"))
 
 
 def remaining_nulls(df: DataFrame) -> DataFrame:
@@ -264,6 +264,21 @@ CLEANERS = {
 }
 
 
+def clean_and_report(name: str, raw: DataFrame) -> DataFrame:
+    """Clean a raw table and log what the cleaning found: rules applied, dates that can't be read, values left out."""
+    if name == "tenders":
+        cleaned = clean_tenders_with_report(raw)[0]
+        left = remaining_nulls(cleaned).first()
+        log.info("tenders: %d rows kept, %d null cells left", left["rows"], left["null_cells"])
+        return cleaned
+    if name == "contracts":
+        for row in contract_date_report(raw).collect():
+            log.info("contracts.%s: %d missing, %d unparseable", row.column_name, row.missing, row.invalid)
+    if name == "contract_documents":
+        log.info("contract_documents: datemodified missing share %.4f before removal", datemodified_missing_share(raw).first()[0] or 0.0)
+    return CLEANERS[name](raw)
+
+
 # DuckDB statements of the simple cleaning jobs (independent checks).
 def _tok(c: str) -> str:
     return f"CASE WHEN trim({c}) IN ('nan', 'NaT', '') THEN NULL ELSE {c} END"

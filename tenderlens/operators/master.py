@@ -72,12 +72,17 @@ def build_master(awards: DataFrame, awards_suppliers: DataFrame, tenders: DataFr
     return out.where((F.col("duration_days") > 0) | (F.col("contract_value") > min_value_or_contract))
 
 
+# Which of several rows with the same supplier and tender date counts as the first.
+TIE_ORDER = ("ocid", "award_id", "award_value", "buyer_name", "province", "category", "method", "contract_value", "duration_days")
+
+
 def _previous_supplier_dates(t: DataFrame) -> DataFrame:
     """Days since the supplier's previous row by tender date, per row.
 
-    Rows sharing a supplier and an exact tender date are ties and get 0, as do
-    a supplier's first row and rows without supplier or date. Otherwise the
-    gap is the whole days since the supplier's latest earlier date.
+    The gap is the whole days since the supplier's latest earlier date; 0 for
+    its first date and for rows without supplier or date. Of rows that share a
+    supplier and an exact date, the first by content takes the gap and the
+    others follow it after 0 days.
 
     The work runs on distinct (supplier, date) pairs, split by day: the
     previous date inside a day comes from a window over that day's dates, and
@@ -86,9 +91,8 @@ def _previous_supplier_dates(t: DataFrame) -> DataFrame:
     with a third of all rows is therefore spread over its active days.
     """
     day = F.floor(F.unix_micros("tender_date") / DAY_MICROS)
-    pairs = (t.where(F.col("supplier_name").isNotNull() & F.col("tender_date").isNotNull())
-             .groupBy("supplier_name", "tender_date").agg(F.count("*").alias("_k"))
-             .withColumn("_day", day))
+    dated = F.col("supplier_name").isNotNull() & F.col("tender_date").isNotNull()
+    pairs = t.where(dated).select("supplier_name", "tender_date").distinct().withColumn("_day", day)
     in_day = Window.partitionBy("supplier_name", "_day").orderBy("tender_date")
     pairs = pairs.withColumn("_prev", F.lag("tender_date").over(in_day))
     day_max = pairs.groupBy("supplier_name", "_day").agg(F.max("tender_date").alias("_day_max"))
@@ -98,11 +102,11 @@ def _previous_supplier_dates(t: DataFrame) -> DataFrame:
     pairs = pairs.join(day_prev, ["supplier_name", "_day"], "left")
     prev = F.coalesce("_prev", "_prev_day_max")
     gap = F.floor((F.unix_micros("tender_date") - F.unix_micros(prev)) / DAY_MICROS)
-    pairs = pairs.select("supplier_name", "tender_date", F.when(F.col("_k") > 1, F.lit(0))
-                         .otherwise(F.coalesce(gap, F.lit(0))).cast("int").alias("days_since_supplier_last"))
-    out = t.join(pairs, ["supplier_name", "tender_date"], "left")
-    return out.withColumn("days_since_supplier_last",
-                          F.coalesce("days_since_supplier_last", F.lit(0)).cast("int"))
+    pairs = pairs.select("supplier_name", "tender_date", F.coalesce(gap, F.lit(0)).cast("int").alias("_gap"))
+    tied = Window.partitionBy("supplier_name", "tender_date").orderBy(*[c for c in TIE_ORDER if c in t.columns])
+    gaps = t.where(dated).join(pairs, ["supplier_name", "tender_date"]).withColumn(
+        "days_since_supplier_last", F.when(F.row_number().over(tied) == 1, F.col("_gap")).otherwise(0)).drop("_gap")
+    return gaps.unionByName(t.where(~dated).withColumn("days_since_supplier_last", F.lit(0)))
 
 
 def master_features(t: DataFrame, cap_value: float | None = None) -> DataFrame:
@@ -222,13 +226,15 @@ buy AS (SELECT buyer_name, avg(CAST(contract_value AS DOUBLE)) AS bm,
                stddev_samp(CAST(contract_value AS DOUBLE)) AS bs, count(DISTINCT ocid) AS bc
         FROM t WHERE buyer_name IS NOT NULL GROUP BY 1),
 cap AS (SELECT quantile_cont(CAST(contract_value AS DOUBLE), 0.995) AS cap FROM t),
-dd AS (SELECT supplier_name, tender_date, count(*) AS k FROM t
-       WHERE supplier_name IS NOT NULL AND tender_date IS NOT NULL GROUP BY 1, 2),
-dp AS (SELECT supplier_name, tender_date, k,
+dd AS (SELECT DISTINCT supplier_name, tender_date FROM t
+       WHERE supplier_name IS NOT NULL AND tender_date IS NOT NULL),
+dp AS (SELECT supplier_name, tender_date,
               lag(tender_date) OVER (PARTITION BY supplier_name ORDER BY tender_date) AS prev FROM dd),
 f AS (
   SELECT t.*, CAST(year(t.tender_date) AS INTEGER) AS year, CAST(month(t.tender_date) AS INTEGER) AS month,
-         CAST(quarter(t.tender_date) AS INTEGER) AS quarter
+         CAST(quarter(t.tender_date) AS INTEGER) AS quarter,
+         row_number() OVER (PARTITION BY supplier_name, tender_date
+                            ORDER BY {", ".join(f"{c} NULLS FIRST" for c in TIE_ORDER)}) AS tie
   FROM t)
 SELECT f.ocid, f.award_id, f.supplier_name, f.buyer_name, f.province, f.category, f.method,
        f.tender_date, f.contract_value, f.duration_days, f.year, f.month, f.quarter,
@@ -244,7 +250,7 @@ SELECT f.ocid, f.award_id, f.supplier_name, f.buyer_name, f.province, f.category
        f.province || '_' || f.category || '_Q' || CAST(f.quarter AS VARCHAR) AS prov_cat_q,
        sup.n AS supplier_prior_awards, CAST(coalesce(sup.n = 1, false) AS INTEGER) AS is_new_supplier,
        buy.bm AS buyer_mean, buy.bs AS buyer_std, buy.bc AS buyer_count,
-       CAST(CASE WHEN dp.k IS NULL OR dp.k > 1 OR dp.prev IS NULL THEN 0
+       CAST(CASE WHEN f.tie > 1 OR dp.prev IS NULL THEN 0
                  ELSE (epoch_us(f.tender_date) - epoch_us(dp.prev)) // 86400000000 END AS INTEGER)
          AS days_since_supplier_last,
        least(CAST(f.contract_value AS DOUBLE), (SELECT cap FROM cap)) AS contract_value_capped,

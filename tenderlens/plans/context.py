@@ -10,12 +10,13 @@ persisted (memory, spilling to disk) instead.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.operators.clean import CLEANERS
+from tenderlens.operators.clean import clean_and_report
 from tenderlens.operators.master import MASTER_FEATURE_COLUMNS, build_master, master_features
 from tenderlens.session import checkpoint_dir
 from tenderlens.sources.tables import read_table
@@ -23,15 +24,15 @@ from tenderlens.sources.tables import read_table
 _MEMO: dict[tuple, DataFrame] = {}
 
 
-def input_state(spark: SparkSession, data_dir: str) -> int:
-    """A number that changes when a file of the export folder is added, removed or rewritten."""
+def input_state(spark: SparkSession, data_dir: str) -> str:
+    """A name that changes when a file of the export folder is added, removed or rewritten."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = []
     for table in files.listStatus(path):
         for file in files.listStatus(table.getPath()) if table.isDirectory() else [table]:
             found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return hash(tuple(sorted(found)))
+    return hashlib.sha256(repr(sorted(found)).encode()).hexdigest()[:20]
 
 
 def _key(spark: SparkSession, data_dir: str, what: str) -> tuple:
@@ -42,6 +43,8 @@ def _remember(spark, data_dir, what, build):
     key = _key(spark, data_dir, what)
     df = _MEMO.get(key)
     if df is None:
+        for old in [k for k in _MEMO if (*k[:3], k[4]) == (*key[:3], key[4])]:
+            _MEMO.pop(old).unpersist()  # made of files that have changed since
         df = _cut(spark, build(), what)
         _MEMO[key] = df
     return df
@@ -72,7 +75,7 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def cleaned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A cleaned staging table computed from the raw export."""
     return _remember(spark, data_dir, f"clean:{name}",
-                     lambda: CLEANERS[name](read_table(spark, data_dir, name)))
+                     lambda: clean_and_report(name, read_table(spark, data_dir, name)))
 
 
 def master_rows(spark: SparkSession, data_dir: str) -> DataFrame:

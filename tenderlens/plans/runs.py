@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.operators import advise, clean, eda, flags, opportunity, profile, records
+from tenderlens.operators import advise, clean, eda, flags, opportunity, profile, records, registry
 from tenderlens.operators.master import extended_features, write_conformed_rows
 from tenderlens.plans import context as ctx
-from tenderlens.plans import reports
+from tenderlens.plans import extracts, reports
 from tenderlens.schemas import SOURCE_TABLES
 from tenderlens.session import output_root
 
@@ -36,7 +36,7 @@ def run_clean_awards_suppliers(spark, data_dir):
 
 
 def run_clean_contracts(spark, data_dir):
-    return clean.clean_contracts(ctx.raw(spark, data_dir, "contracts"))
+    return clean.clean_and_report("contracts", ctx.raw(spark, data_dir, "contracts"))
 
 
 def run_clean_parties(spark, data_dir):
@@ -52,7 +52,7 @@ def run_clean_tender_documents(spark, data_dir):
 
 
 def run_clean_contract_documents(spark, data_dir):
-    return clean.clean_contract_documents(ctx.raw(spark, data_dir, "contract_documents"))
+    return clean.clean_and_report("contract_documents", ctx.raw(spark, data_dir, "contract_documents"))
 
 
 # Profiling ----------------------------------------------------------------
@@ -233,8 +233,8 @@ def run_quarterly_spikes(spark, data_dir):
 def run_flag_register(spark, data_dir):
     """The register, with its flagged rows also written as tables."""
     from tenderlens.plans import jobs
-    jobs.write_register(flags.flag_rows(ctx.features_view(spark, data_dir)), _out(spark))
-    return _register(spark, data_dir)
+    rows = ctx._remember(spark, data_dir, "flagged_rows", lambda: flags.flag_rows(ctx.features_view(spark, data_dir)))
+    return jobs.write_register(rows, _out(spark))
 
 
 def _with_document(spark, df: DataFrame, name: str) -> DataFrame:
@@ -389,3 +389,22 @@ def run_contract_value_growth(spark, data_dir):
 
 def run_co_bidding_pairs(spark, data_dir):
     return records.co_bidding_pairs(run_clean_tenderers(spark, data_dir))
+
+
+# Suppliers and extracts --------------------------------------------------------
+
+def run_supplier_registry(spark, data_dir):
+    return registry.supplier_registry(ctx.raw(spark, data_dir, "awards_suppliers"), ctx.raw(spark, data_dir, "tender_tenderers"))
+
+
+def run_supplier_scorecards(spark, data_dir):
+    return registry.supplier_scorecards(
+        ctx.raw(spark, data_dir, "tender_tenderers"), ctx.raw(spark, data_dir, "awards_suppliers"),
+        ctx.raw(spark, data_dir, "awards"), run_supplier_registry(spark, data_dir))
+
+
+def run_sql_extract(spark, data_dir, text: str = extracts.AWARD_EXTRACT, **parameters):
+    """The rows of an analyst's SQL text over the cleaned tables; the award extract by default."""
+    tables = {"main_staging": _m(spark, data_dir), "awards_staging": _a(spark, data_dir),
+              "awards_suppliers_staging": _s(spark, data_dir), "contracts_staging": _c(spark, data_dir)}
+    return extracts.run_sql(spark, text, tables, {"min_value": 0, "buyer": None} | parameters)

@@ -1,5 +1,5 @@
-"""Readers for the raw tender tables and writers for staging and outputs."""
+"""Readers for the raw tender tables."""
 
-from tenderlens.sources.tables import read_csv_table, read_table, TableSet
+from tenderlens.sources.tables import read_table
 
-__all__ = ["read_csv_table", "read_table", "TableSet"]
+__all__ = ["read_table"]

@@ -25,45 +25,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
-
-
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one raw table exported as CSV (quoted, multi-line text allowed)."""
-    return (spark.read.schema(RAW_SCHEMAS[name])
-            .option("header", True).option("multiLine", True)
-            .option("escape", '"').option("mode", "PERMISSIVE")
-            .csv(path))
-
-
-class TableSet:
-    """Lazy access to the tables of one export folder.
-
-    ``tables.tenders`` reads ``tenders.parquet`` with its schema; each table is
-    read once per TableSet.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-        self._cache: dict[str, DataFrame] = {}
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return self.get(name)
-
-    def get(self, name: str) -> DataFrame:
-        if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name)
-        return self._cache[name]
-
-
-def register_views(spark: SparkSession, data_dir: str, names=None) -> list[str]:
-    """Register each raw table of ``data_dir`` as a temporary view for ``spark.sql``."""
-    from tenderlens.schemas import RAW_SCHEMAS
-    registered = []
-    for name in names or RAW_SCHEMAS:
-        if os.path.exists(table_path(data_dir, name)) or "://" in data_dir:
-            read_table(spark, data_dir, name).createOrReplaceTempView(name)
-            registered.append(name)
-    return registered

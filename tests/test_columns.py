@@ -74,16 +74,11 @@ def test_scale_settings():
     assert scale_settings(1024)["spark.sql.shuffle.partitions"] == "200"
 
 
-def test_small_helpers(spark, data_root):
+def test_small_helpers(spark):
     import datetime as dt
-    import os
 
     from tenderlens.functions.frames import select_present
-    from tenderlens.sources.tables import register_views
 
     df = spark.createDataFrame([(1, 2)], "a int, b int")
     assert select_present(df, ["b", "missing", "a"]).columns == ["b", "a"]
     assert _one(spark, C.utc_text("t"), dt.datetime(2021, 3, 4, 5, 6, 7), "t timestamp") == "2021-03-04 05:06:07"
-    names = register_views(spark, os.path.join(data_root, "sf0.001"), ["tenders", "awards"])
-    assert names == ["tenders", "awards"]
-    assert spark.sql("SELECT count(*) AS n FROM awards").first().n > 0

@@ -86,3 +86,28 @@ def test_saved_model_scores_requests(spark, data_root, out_dir):
     assert all(r.low <= r.predicted_value <= r.high and r.model_used == "ridge" for r in scored)
     with pytest.raises(FileNotFoundError, match="missing"):
         fc.load_model(spark, os.path.join(out_dir, "missing"))
+
+
+def test_models_of_two_folders_stay_apart(spark, data_root, out_dir):
+    """Scoring folder A, then B, then A again gives A's first forecasts."""
+    from tenderlens.plans.modeling import run_predict_contract_values
+
+    spark.conf.set("tenderlens.output.dir", out_dir)
+    try:
+        score = lambda sf: sorted(map(tuple, run_predict_contract_values(spark, f"{data_root}/{sf}", "ridge").collect()))
+        first = score("sf0.001")
+        score("sf0.01")
+        assert score("sf0.001") == first
+    finally:
+        spark.conf.unset("tenderlens.output.dir")
+
+
+def test_stacking_follows_the_rows_alone(spark):
+    rng = np.random.default_rng(6)
+    rows = [(f"k{i}", float(a), float(b), float(2 * a - b)) for i, (a, b) in enumerate(rng.normal(size=(300, 2)))]
+    df = spark.createDataFrame(rows, "id string, a double, b double, target double")
+    fitters = {"r10": lambda d: fc.fit_ridge(d, ["a", "b"], alpha=10.0), "r1": lambda d: fc.fit_ridge(d, ["a", "b"], alpha=1.0)}
+    one, two = (sorted((r.id, round(r.prediction, 9)) for r in fc.predict(
+        fc.fit_stacking(part, fitters, meta=fc.ForestParams(num_trees=10, max_depth=3)), df).collect())
+        for part in (df.repartition(2), df.repartition(5, "a")))
+    assert one == two

@@ -2,7 +2,7 @@
 
 import os
 
-from tenderlens.plans import jobs
+from tenderlens.plans import jobs, publish
 
 
 def test_staging_load_is_repeatable(spark, data_root, out_dir):
@@ -19,19 +19,26 @@ def test_staging_load_is_repeatable(spark, data_root, out_dir):
 
 def test_refresh_jobs_write_outputs_and_log(spark, data_root, out_dir):
     data_dir = os.path.join(data_root, "sf0.001")
+    assert publish.current(spark, out_dir, "anomaly_refresh") is None
     row = jobs.anomaly_refresh(spark, data_dir, out_dir).first()
     assert row.result == "success" and row.records_processed > 0
-    register = spark.read.parquet(os.path.join(out_dir, "flag_register"))
+    first = publish.current(spark, out_dir, "anomaly_refresh")
+    register = spark.read.parquet(f"{first}/flag_register")
     assert register.count() == row.anomalies_found
-    assert spark.read.json(os.path.join(out_dir, "anomaly_summary")).count() == 1
-    assert spark.read.parquet(os.path.join(out_dir, "conformed_rows")).count() == row.records_processed
+    assert spark.read.json(f"{first}/anomaly_summary").count() == 1
+    assert spark.read.parquet(f"{first}/conformed_rows").count() == row.records_processed
     again = jobs.anomaly_refresh(spark, data_dir, out_dir).first()
     assert again.anomalies_found == row.anomalies_found
-    assert spark.read.parquet(os.path.join(out_dir, "flag_register")).count() == row.anomalies_found
+    second = publish.current(spark, out_dir, "anomaly_refresh")
+    assert second != first and spark.read.parquet(f"{second}/flag_register").count() == row.anomalies_found
+    assert register.count() == row.anomalies_found  # who still reads the old set isn't disturbed
     m = jobs.matrix_refresh(spark, data_dir, out_dir).first()
-    assert m.records_processed == spark.read.parquet(os.path.join(out_dir, "opportunity_matrix")).count()
+    matrix = publish.current(spark, out_dir, "matrix_refresh")
+    assert m.records_processed == spark.read.parquet(f"{matrix}/opportunity_matrix").count()
+    assert jobs.anomaly_refresh(spark, os.path.join(out_dir, "missing-export"), out_dir).first().result == "failed"
+    assert publish.current(spark, out_dir, "anomaly_refresh") == second
     log = jobs.read_run_log(spark, out_dir).collect()
-    assert sorted(r.job for r in log) == ["anomaly_refresh", "anomaly_refresh", "matrix_refresh"]
+    assert sorted(r.job for r in log) == ["anomaly_refresh"] * 3 + ["matrix_refresh"]
 
 
 def test_failed_run_is_logged(spark, out_dir):

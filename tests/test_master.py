@@ -9,19 +9,15 @@ from tenderlens.operators.master import _previous_supplier_dates
 
 
 def _expected(pdf: pd.DataFrame) -> pd.Series:
-    """Days since the supplier's latest earlier date; ties, first rows and nulls give 0."""
+    """Days since the supplier's latest earlier date, for one of tied rows; others, first rows and nulls give 0."""
     out = pd.Series(0, index=pdf.index)
     ok = pdf.supplier_name.notna() & pdf.tender_date.notna()
     sub = pdf[ok]
     for _, grp in sub.groupby("supplier_name"):
         dates = sorted(grp.tender_date.unique())
-        counts = grp.tender_date.value_counts()
-        for idx, d in grp.tender_date.items():
+        for idx, d in grp.sort_values("ocid").drop_duplicates("tender_date").tender_date.items():
             earlier = [x for x in dates if x < d]
-            if counts[d] > 1 or not earlier:
-                out[idx] = 0
-            else:
-                out[idx] = int((d - earlier[-1]).total_seconds() // 86400)
+            out[idx] = int((d - earlier[-1]).total_seconds() // 86400) if earlier else 0
     return out
 
 
@@ -42,3 +38,9 @@ def test_supplier_gap_with_hot_supplier(spark):
     a = got[key].fillna({"supplier_name": ""}).sort_values(key[:3] + key[3:]).reset_index(drop=True)
     b = expected[key].fillna({"supplier_name": ""}).sort_values(key[:3] + key[3:]).reset_index(drop=True)
     assert a.astype(str).equals(b.astype(str))
+
+
+def test_one_of_tied_rows_takes_the_gap(spark):
+    rows = [("a", "S", dt.datetime(2024, 1, 1)), ("b", "S", dt.datetime(2024, 1, 11)), ("c", "S", dt.datetime(2024, 1, 11))]
+    got = _previous_supplier_dates(spark.createDataFrame(rows, "ocid string, supplier_name string, tender_date timestamp"))
+    assert sorted(r.days_since_supplier_last for r in got.collect()) == [0, 0, 10]

@@ -8,10 +8,10 @@ from tenderlens.streaming.incremental import state_dir_for
 
 def test_changed_files_are_read_again(spark, data_root, out_dir):
     source = f"{out_dir}/export"
-    shutil.copytree(f"{data_root}/sf0.001", source)
+    shutil.copytree(f"{data_root}/sf0.001", source, copy_function=shutil.copyfile)
     before = context.input_state(spark, source)
     assert context.input_state(spark, source) == before
-    shutil.copy(f"{data_root}/sf0.01/awards.parquet", f"{source}/awards.parquet")
+    shutil.copyfile(f"{data_root}/sf0.01/awards.parquet", f"{source}/awards.parquet")
     assert context.input_state(spark, source) != before
 
 
@@ -40,7 +40,7 @@ def test_categories_match_whole_words(spark):
 
 
 def test_training_partitions_follow_the_rows_alone():
-    assert [forecast.training_partitions(n) for n in (0, 2_000, 80_000, 10**9)] == [1, 1, 10, 2000]
+    assert [forecast.training_partitions(n) for n in (0, 2_000, 20_000, 10**9)] == [1, 1, 8, 2000]
 
 
 def test_single_jobs_write_their_outputs(spark, data_root, out_dir):
