@@ -65,8 +65,9 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     votes = written(texts.select("doc_id", F.posexplode(_pairs(F.col("words"))).alias("at", "pair")) \
         .join(F.broadcast(templates), "pair") \
         .select("doc_id", "template", "label", "phrase", "pairs", "at", "place").distinct(), "license-votes")
+    hits = F.sort_array(F.collect_list(F.struct("at", "place"))).alias("hits")
     diagonals = votes.groupBy("doc_id", "template", "label", "phrase", "pairs", (F.col("at") - F.col("place")).alias("diagonal")) \
-        .agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
+        .agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"), hits)
     exact = diagonals.where("phrase and votes = pairs")
     # Pieces of one notice follow each other on diagonals close by.
     order = Window.partitionBy("doc_id", "template").orderBy("first", "diagonal")
@@ -75,10 +76,14 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     merged = diagonals.where("not phrase").withColumn("apart", apart.cast("int")) \
         .withColumn("span", F.sum("apart").over(order)) \
         .groupBy("doc_id", "template", "label", "phrase", "pairs", "span") \
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
-    verified = merged.where((F.col("votes") >= min_share * F.col("pairs"))
-                            & (F.col("last") - F.col("first") < F.col("pairs") + 2 * max_shift))
-    found = exact.drop("diagonal").unionByName(verified.drop("span"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+    # Read in text order, the span must go through the notice: a pair counts once, and only behind those before it.
+    start = F.struct(F.lit(-1).alias("place"), F.lit(0).cast("long").alias("votes"))
+    rising = F.aggregate("hits", start, lambda seen, hit: F.when(hit["place"] > seen["place"], F.struct(
+        hit["place"].alias("place"), (seen["votes"] + 1).alias("votes"))).otherwise(seen))
+    verified = merged.withColumn("votes", rising["votes"]).where(
+        (F.col("votes") >= min_share * F.col("pairs")) & (F.col("last") - F.col("first") < F.col("pairs") + 2 * max_shift))
+    found = exact.drop("diagonal", "hits").unionByName(verified.drop("span", "hits"))
     return found.select("doc_id", "label", "phrase", F.col("first").cast("long").alias("first_word"),
                         (F.col("last") + 1).cast("long").alias("last_word"),
                         F.least(F.lit(1.0), F.col("votes") / F.col("pairs")).alias("share"))
