@@ -33,9 +33,9 @@ LEAST_TOXIC = 4.0 * WORST
 #: 2^NEIGHBOURS ids lie together and share most of their character groups; one task scores at most CHUNK bytes of them.
 NEIGHBOURS, CHUNK = 13, 32 << 20
 #: Text bytes handled at once; the arrays made of them take some eighty times as much memory.
-SLICE = 1 << 20
+SLICE = 1 << 19
 #: Different character groups that a task holds before it passes them on.
-HELD = 1 << 19
+HELD = 1 << 18
 _BEGIN, _END, _AGAIN = 2, 3, 4
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 

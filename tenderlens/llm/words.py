@@ -15,7 +15,7 @@ import pyarrow as pa
 _MASK = (1 << 64) - 1
 _STEP = 0x9E3779B97F4A7C15
 #: Text bytes handled at once in a task; bounds its memory whatever the batch size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
