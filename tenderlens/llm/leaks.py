@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlens.llm.store import send_few_texts
 from tenderlens.llm.words import FOLDED, as_bytes, read_words, slices
 
 #: 1: the word must agree, 0: it may differ. Five of the positions count in each mask.
@@ -111,6 +112,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, min_words: int = 10,
     never shuffled; only such a block is sent to the tasks.
     """
     spark = docs.sparkSession
+    send_few_texts(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tenderlens.llm.store import pack_text, unpack_text, written
+from tenderlens.llm.store import pack_text, send_few_texts, unpack_text, written
 from tenderlens.llm.words import SPACED, as_bytes, read_words, slices
 
 #: From this length on, one changed word leaves two lines alike.
@@ -190,6 +190,7 @@ def remove_repeated_lines(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     rows that share an id are read as one document, so repeated rows lose the
     same lines.
     """
+    send_few_texts(docs.sparkSession)
     own = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
     found = repeated_lines(docs.select(*own).where("doc_id is not null")).groupBy("doc_id").agg(
         F.collect_list(F.struct("line", "earlier")).alias("found"))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenderlens.llm.store import send_few_texts
 from tenderlens.llm.words import as_bytes, slices
 
 SPACE = "▁"
@@ -448,6 +449,7 @@ def encode_and_check(docs: DataFrame, model: bytes) -> DataFrame:
     rows are treated as by ``encode``; an empty text is restored. The space
     mark itself is decoded as a space.
     """
+    send_few_texts(docs.sparkSession)
     v = load_vocabulary(model)
     shared = docs.sparkSession.sparkContext.broadcast((v, speller(v)))
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.store import pack_text, unpack_text, unpacked_size, written
+from tenderlens.llm.store import pack_text, send_few_texts, unpack_text, unpacked_size, written
 from tenderlens.llm.words import SPACED, as_bytes, read_words, slices
 
 ORDER = 4
@@ -270,6 +270,7 @@ def _loads(packed: list[bytes], own: list[int]):
 
 def perplexities(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, lang, perplexity, toxicity) of each document; the perplexity of a text without words is null."""
+    send_few_texts(docs.sparkSession)
     texts = _texts(docs).withColumn("near", F.coalesce(F.shiftright("doc_id", NEIGHBOURS), F.lit(0)))
     # Neighbours with too much text for one task are dealt to several.
     parts = texts.groupBy("near").agg(F.ceil(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / CHUNK + 0.01).alias("parts"))

@@ -24,6 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def send_few_texts(spark: SparkSession, rows: int = 2000) -> None:
+    """Hand at most ``rows`` texts at once to Python workers, unless the session sets a number of its own.
+
+    Spark's usual 10,000 rows of whole texts take tens of MB, several times over, on either side of each worker.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(rows))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a frame once as Parquet and read it back: short lineage, and no work repeated when an executor is lost."""
     spark = df.sparkSession
