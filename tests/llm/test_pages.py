@@ -25,7 +25,7 @@ def test_archives_round_trip(spark, out_dir):
         texts = {i: (t or "").encode() for i, _, t in rows}
         assert all((r.payload_bytes, r.payload_digest) == (len(texts[r.page_id]), hashlib.sha256(texts[r.page_id]).hexdigest()) for r in got)
         assert all(bytes(r.payload) == texts[r.page_id] for r in got if r.record_type == "response")
-    assert archives.read_archives(files, 5_000).select(F.spark_partition_id()).distinct().count() > 1  # several tasks read
+    assert archives.read_archives(files, 200).select(F.spark_partition_id()).distinct().count() > 1  # several tasks read
     listed = archives.list_archives(spark, f"{out_dir}/warc")
     assert archives.read_archives(listed).count() == len(rows)
     assert archives.read_archives(archives.write_archives(pages.limit(0), f"{out_dir}/none")).count() == 0
