@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.operators import advise, clean, eda, flags, opportunity, profile, records, registry
+from tenderlens.operators import advise, buying, clean, eda, flags, opportunity, profile, records, registry
 from tenderlens.operators.master import extended_features, write_conformed_rows
 from tenderlens.plans import context as ctx
 from tenderlens.plans import extracts, reports
@@ -309,6 +309,11 @@ def run_timing_advice(spark, data_dir):
     return advise.timing_advice(ctx.raw(spark, data_dir, "bid_profiles"))
 
 
+def run_bid_action_plans(spark, data_dir):
+    return advise.bid_action_plans(ctx.raw(spark, data_dir, "bid_profiles"), run_supplier_recommendations(spark, data_dir),
+                                   _matrix(spark, data_dir))
+
+
 def run_policy_brief(spark, data_dir):
     return _with_document(spark, advise.policy_brief(_register(spark, data_dir)), "policy_brief")
 
@@ -403,6 +408,25 @@ def run_supplier_scorecards(spark, data_dir):
         ctx.raw(spark, data_dir, "awards"), run_supplier_registry(spark, data_dir))
 
 
+# Buyers ------------------------------------------------------------------------
+
+def run_buyer_competition(spark, data_dir):
+    return buying.buyer_competition(ctx.raw(spark, data_dir, "tenders"), run_clean_tenderers(spark, data_dir), ctx.raw(spark, data_dir, "awards"))
+
+
+def run_split_awards(spark, data_dir):
+    return buying.split_awards(*[ctx.raw(spark, data_dir, n) for n in ("tenders", "awards", "awards_suppliers")],
+                               run_supplier_registry(spark, data_dir))
+
+
+def run_tender_change_log(spark, data_dir):
+    return buying.tender_change_log(ctx.raw(spark, data_dir, "tenders"))
+
+
+def run_spend_forecast(spark, data_dir):
+    return buying.spend_forecast(ctx.raw(spark, data_dir, "tenders"), ctx.raw(spark, data_dir, "awards"))
+
+
 def run_sql_extract(spark, data_dir, text: str = extracts.AWARD_EXTRACT, **parameters):
     """The rows of an analyst's SQL text over the cleaned tables; the award extract by default."""
     tables = {"main_staging": _m(spark, data_dir), "awards_staging": _a(spark, data_dir),
