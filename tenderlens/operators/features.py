@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenderlens.functions.columns import duration_code
+from tenderlens.functions.frames import MAX_SENT_GROUPS
 from tenderlens.schemas import require_columns
 
 LABEL_COLUMNS = ("province", "category", "method")
@@ -138,17 +139,22 @@ def sample_rows(t: DataFrame, n: int = 5000, seed: int = SEED) -> DataFrame:
 
     The key is a hash of the row's content, the seed and the row's rank among
     identical copies, so copies are distinct draws, every row has the same
-    chance, and the draw does not depend on partitioning. The top-n selection
-    is distributed (each partition keeps n rows).
+    chance, and the draw does not depend on partitioning. Rows are drawn by
+    their hashes alone; only the drawn ones are then grouped in full.
     """
     cols = t.columns
     # Averages and deviations may differ in their last bits from run to run, so they take no part in the key.
     stable = [c for c, kind in t.dtypes if kind not in ("double", "float")] or cols
-    key = F.xxhash64(*[F.col(c) for c in stable], F.lit(seed))
-    copies = t.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    expanded = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    keyed = expanded.withColumn("_key", F.xxhash64(key, F.col("_copy")))
-    return keyed.orderBy("_key", *cols).limit(int(n)).drop("_copy", "_key")
+    rows = t.withColumn("_content", F.xxhash64(*[F.col(c) for c in stable], F.lit(seed)))
+    copies = rows.groupBy("_content").agg(F.count("*").alias("_copies"))
+    drawn = copies.select("_content", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")) \
+        .orderBy(F.xxhash64("_content", "_copy"), "_content", "_copy").limit(int(n)).groupBy("_content").agg(F.count("*").alias("_wanted"))
+    found = rows.join(F.broadcast(drawn) if n <= MAX_SENT_GROUPS else drawn, "_content") \
+        .groupBy("_content", "_wanted", *cols).agg(F.count("*").alias("_copies"))
+    # Rows that share a hash differ at most in the last bits of an average.
+    upto = F.sum("_copies").over(Window.partitionBy("_content").orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0))
+    taken = found.withColumn("_taken", F.least("_copies", F.col("_wanted") - upto + F.col("_copies"))).where("_taken > 0")
+    return taken.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_taken"))).alias("_copy")).drop("_copy")
 
 
 def _feature_matrix_sql() -> str:

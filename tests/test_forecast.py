@@ -1,5 +1,7 @@
 """Forecasting pieces against brute-force NumPy on made-up rows."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -31,6 +33,14 @@ def test_split_depends_on_content_only(spark):
     assert 0.15 < share < 0.25
 
 
+def test_sample_holds_no_row_too_often(spark):
+    rows = [("hot", 1.0)] * 60 + [("hot", 2.0)] * 5 + [(None, None)] * 3 + [(f"k{k}", None) for k in range(32)]
+    table = spark.createDataFrame(rows, "name string, mean double")
+    for n in (0, 1, 50, 99, 100, 500):
+        got = Counter(map(tuple, fx.sample_rows(table, n).collect()))
+        assert got.total() == min(n, 100) and got <= Counter(rows)
+
+
 def test_sample_rows_exact_size(spark):
     rows = [(f"o{i % 30}",) for i in range(100)]
     df = spark.createDataFrame(rows, "ocid string")
