@@ -39,6 +39,9 @@ CONFORMED_SOURCES = ("awards", "awards_suppliers", "tenders", "contracts")
 # Tender-key column of each bucketed source table.
 TENDER_KEYS = {"awards": "main_ocid", "tenders": "ocid", "contracts": "main_ocid"}
 DEFAULT_BUCKETS = 64
+# New files are taken together up to this size, so the number of batches follows
+# the amount of data and not the number of files.
+BATCH_BYTES = 4 * 1024 ** 3
 
 
 def _fs(spark: SparkSession, path: str):
@@ -78,12 +81,12 @@ class SourceStore:
     """Accumulates streamed source rows exactly once and keeps conformed rows per bucket."""
 
     def __init__(self, spark: SparkSession, source_dir: str, state_dir: str,
-                 tables=CONFORMED_SOURCES, files_per_trigger: int = 1, buckets: int = DEFAULT_BUCKETS):
+                 tables=CONFORMED_SOURCES, batch_bytes: int = BATCH_BYTES, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.source_dir = source_dir
         self.state_dir = state_dir.rstrip("/")
         self.tables = tuple(tables)
-        self.files_per_trigger = files_per_trigger
+        self.batch_bytes = batch_bytes
         self.buckets = self._check_buckets(buckets)
 
     def _check_buckets(self, buckets: int) -> int:
@@ -110,7 +113,8 @@ class SourceStore:
 
         def write(batch: DataFrame, batch_id: int) -> None:
             if key:
-                batch.withColumn("bucket", bucket_of(key, self.buckets)).write.mode("overwrite") \
+                # Brought together first, so that a batch has one file per bucket and not one per task and bucket.
+                batch.withColumn("bucket", bucket_of(key, self.buckets)).repartition("bucket").write.mode("overwrite") \
                     .partitionBy("bucket").parquet(f"{target}/batch={batch_id}")
             else:
                 batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
@@ -118,19 +122,25 @@ class SourceStore:
 
     def advance(self) -> None:
         """Consume every source row available now, resuming from the saved progress."""
-        for name in self.tables:
-            reader = (self.spark.readStream.schema(RAW_SCHEMAS[name])
-                      .option("maxFilesPerTrigger", self.files_per_trigger))
-            path = table_path(self.source_dir, name)
-            if _is_dir(self.spark, path):
-                stream = reader.parquet(path)
-            else:
-                # A table stored as one file: watch the folder for that file name.
-                stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(self.source_dir)
-            query = (stream.writeStream.foreachBatch(self._writer(name))
-                     .option("checkpointLocation", f"{self.state_dir}/checkpoints/{name}")
-                     .trigger(availableNow=True).start())
-            query.awaitTermination()
+        queries = []
+        try:
+            for name in self.tables:
+                reader = (self.spark.readStream.schema(RAW_SCHEMAS[name])
+                          .option("maxBytesPerTrigger", self.batch_bytes))
+                path = table_path(self.source_dir, name)
+                if _is_dir(self.spark, path):
+                    stream = reader.parquet(path)
+                else:
+                    # A table stored as one file: watch the folder for that file name.
+                    stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(self.source_dir)
+                queries.append(stream.writeStream.foreachBatch(self._writer(name))
+                               .option("checkpointLocation", f"{self.state_dir}/checkpoints/{name}")
+                               .trigger(availableNow=True).start())
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
 
     def table(self, name: str) -> DataFrame:
         """Every stored row of a source table, with ``batch`` (and ``bucket``) columns."""
@@ -181,7 +191,7 @@ class SourceStore:
                 awards.select(F.col("id").alias("awards_id")).distinct(), "awards_id", "left_semi")
             rows = build_master(awards.drop("batch", "bucket"), links.drop("batch"),
                                 tenders.drop("batch", "bucket"), contracts.drop("batch", "bucket"))
-            rows = rows.withColumn("bucket", bucket_of("ocid", self.buckets)).persist()
+            rows = rows.withColumn("bucket", bucket_of("ocid", self.buckets)).repartition("bucket").persist()
             # Overwriting leaves the folders of buckets without rows as they were, so those are replaced by empty ones.
             filled = {r.bucket for r in rows.select("bucket").distinct().collect()}
             for bucket in set(buckets) - filled:

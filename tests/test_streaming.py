@@ -74,3 +74,17 @@ def test_bucket_count_is_fixed_per_state(spark, data_root, out_dir):
     inc.SourceStore(spark, data_dir, out_dir, buckets=16)
     with pytest.raises(ValueError, match="16 buckets"):
         inc.SourceStore(spark, data_dir, out_dir, buckets=32)
+
+
+def test_batches_follow_the_amount_of_data_not_the_number_of_files(spark, data_root, out_dir):
+    """Several small files are taken in one batch, which holds one file per bucket."""
+    source = os.path.join(out_dir, "source")
+    for name in inc.CONFORMED_SOURCES:
+        ctx.raw(spark, os.path.join(data_root, "sf0.001"), name).repartition(5).write.parquet(os.path.join(source, f"{name}.parquet"))
+    store = inc.SourceStore(spark, source, os.path.join(out_dir, "state"), buckets=4)
+    store.advance()
+    for name in inc.CONFORMED_SOURCES:
+        files = store.table(name).select("batch", F.input_file_name().alias("file")).distinct().collect()
+        assert {r.batch for r in files} == {0}
+        if name in inc.TENDER_KEYS:
+            assert len(files) == 4
