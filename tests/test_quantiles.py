@@ -65,3 +65,16 @@ def test_property_matches_numpy(spark, rows, limit):
             continue
         for p, name in ((0.1, "a"), (0.5, "b"), (0.9, "c")):
             assert got[g][name] == pytest.approx(np.quantile(vals, p), rel=1e-9, abs=1e-9)
+
+
+def test_quantiles_of_a_whole_table_read_it_once_per_pass(spark):
+    """As with a large table, no side is small enough to be sent to every task unasked."""
+    rows = spark.range(1000).selectExpr("double(id) AS v")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = exact_quantiles(rows, "v", [0.5], ["median"], exact_limit=50, buckets=8)
+        assert "CartesianProduct" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.first().median == 499.5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
