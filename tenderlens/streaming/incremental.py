@@ -3,7 +3,8 @@
 Each source table is read with Structured Streaming's file source. Every
 micro-batch is written to an accumulated store under ``batch=<id>`` with
 overwrite, so a replayed batch after a failure rewrites the same folder and
-nothing is counted twice; the stream checkpoint records which files were
+nothing is counted twice; the store keeps the columns that conformed rows are
+made of; the stream checkpoint records which files were
 consumed, so a restart resumes where it stopped.
 
 Awards, tenders and contracts are stored by a hash bucket of their tender key
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.operators.flags import quarterly_spikes, rule_flag_expr
-from tenderlens.operators.master import build_master, master_features
+from tenderlens.operators.master import SOURCE_COLUMNS, build_master, master_features, supplier_awards
 from tenderlens.schemas import RAW_SCHEMAS
 from tenderlens.sources.tables import table_path
 
@@ -97,7 +98,7 @@ class SourceStore:
             if stored != buckets:
                 raise ValueError(f"state at {self.state_dir} uses {stored} buckets, not {buckets}")
         else:
-            self.spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(path)
+            self.spark.range(1).select(F.lit(buckets).alias("buckets")).write.mode("overwrite").parquet(path)
         return buckets
 
     def store_path(self, name: str) -> str:
@@ -133,7 +134,7 @@ class SourceStore:
                 else:
                     # A table stored as one file: watch the folder for that file name.
                     stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(self.source_dir)
-                queries.append(stream.writeStream.foreachBatch(self._writer(name))
+                queries.append(stream.select(*SOURCE_COLUMNS.get(name, ("*",))).writeStream.foreachBatch(self._writer(name))
                                .option("checkpointLocation", f"{self.state_dir}/checkpoints/{name}")
                                .trigger(availableNow=True).start())
             for query in queries:
@@ -143,13 +144,13 @@ class SourceStore:
                 query.stop()
 
     def table(self, name: str) -> DataFrame:
-        """Every stored row of a source table, with ``batch`` (and ``bucket``) columns."""
-        path = self.store_path(name)
-        if not _exists(self.spark, path):
-            extra = "batch int, bucket int" if name in TENDER_KEYS else "batch int"
-            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMAS[name].fields)
-            return self.spark.createDataFrame([], f"{schema}, {extra}")
-        return self.spark.read.parquet(path)
+        """Every row of a source table as stored, with ``batch`` (and ``bucket``) columns."""
+        path, kept = self.store_path(name), SOURCE_COLUMNS.get(name, RAW_SCHEMAS[name].fieldNames())
+        schema = ", ".join(f"`{c}` {RAW_SCHEMAS[name][c].dataType.simpleString()}" for c in kept) + ", batch int"
+        if name in TENDER_KEYS:
+            schema += ", bucket int"
+        # A store of empty batches has no file that could tell its columns.
+        return self.spark.read.schema(schema).parquet(path) if _exists(self.spark, path) else self.spark.createDataFrame([], schema)
 
     def _processed(self) -> DataFrame:
         path = f"{self.state_dir}/processed"
@@ -157,23 +158,28 @@ class SourceStore:
             return self.spark.createDataFrame([], "source string, batch int")
         return self.spark.read.parquet(path)
 
+    def _files(self, bucket: int) -> set[str]:
+        """The files that hold the conformed rows of a bucket; every write gives them new names."""
+        p, fs = _fs(self.spark, f"{self.conformed_path}/bucket={bucket}")
+        return {f.getPath().getName() for f in fs.listStatus(p)} if fs.exists(p) else set()
+
     def _touched(self) -> tuple[list[int], list[tuple[str, int]]]:
         """Buckets changed by batches not yet folded into the conformed rows.
 
         Batch and bucket numbers are read from the store's folder names, so
         finding them reads no data; only new supplier-link batches are read,
-        to find the buckets of their awards.
+        to find the buckets of their awards, unless every bucket has changed anyway.
         """
         done = {(r.source, r.batch) for r in self._processed().collect()}
         pending, buckets = [], set()
-        for name in self.tables:
+        for name in sorted(self.tables, key=lambda n: n not in TENDER_KEYS):
             root = self.store_path(name)
             new = sorted(b for b in _list_values(self.spark, root, "batch") if (name, b) not in done)
             pending.extend((name, b) for b in new)
             if name in TENDER_KEYS:
                 for b in new:
                     buckets |= _list_values(self.spark, f"{root}/batch={b}", "bucket")
-            elif new:
+            elif new and len(buckets) < self.buckets:
                 links = self.spark.read.parquet(*[f"{root}/batch={b}" for b in new]).select("awards_id")
                 awards = self.table("awards").select(F.col("id").alias("awards_id"), "bucket")
                 buckets |= {r.bucket for r in links.join(awards, "awards_id").select("bucket").distinct().collect()}
@@ -187,19 +193,18 @@ class SourceStore:
             awards = self.table("awards").where(keep)
             tenders = self.table("tenders").where(keep)
             contracts = self.table("contracts").where(keep)
-            links = self.table("awards_suppliers").join(
-                awards.select(F.col("id").alias("awards_id")).distinct(), "awards_id", "left_semi")
-            rows = build_master(awards.drop("batch", "bucket"), links.drop("batch"),
+            rows = build_master(awards.drop("batch", "bucket"), self.table("awards_suppliers").drop("batch"),
                                 tenders.drop("batch", "bucket"), contracts.drop("batch", "bucket"))
-            rows = rows.withColumn("bucket", bucket_of("ocid", self.buckets)).repartition("bucket").persist()
-            # Overwriting leaves the folders of buckets without rows as they were, so those are replaced by empty ones.
-            filled = {r.bucket for r in rows.select("bucket").distinct().collect()}
-            for bucket in set(buckets) - filled:
-                if _exists(self.spark, f"{self.conformed_path}/bucket={bucket}"):
-                    rows.drop("bucket").limit(0).write.mode("overwrite").parquet(f"{self.conformed_path}/bucket={bucket}")
+            rows = rows.withColumn("bucket", bucket_of("ocid", self.buckets)).repartition("bucket")
+            before = {bucket: self._files(bucket) for bucket in buckets}
             (rows.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.conformed_path))
-            rows.unpersist()
+            # Overwriting leaves the folders of buckets without rows as they were, so those are replaced by empty ones.
+            for bucket, files in before.items():
+                if files and self._files(bucket) == files:
+                    rows.drop("bucket").limit(0).write.mode("overwrite").parquet(f"{self.conformed_path}/bucket={bucket}")
+            # Results of earlier updates that are still cached would else look for the replaced files.
+            self.spark.catalog.refreshByPath(self.conformed_path)
         if pending:
             self.spark.createDataFrame(pending, "source string, batch int").write.mode("append") \
                 .parquet(f"{self.state_dir}/processed")
@@ -215,7 +220,7 @@ class SourceStore:
 def _next_update(spark: SparkSession, register: str) -> int:
     if not _exists(spark, register):
         return 0
-    return spark.read.parquet(register).agg(F.max("update")).first()[0] + 1
+    return spark.read.parquet(register).agg(F.coalesce(F.max("update"), F.lit(-1))).first()[0] + 1
 
 
 def rule_flag_counts(f: DataFrame) -> DataFrame:
@@ -228,7 +233,9 @@ def streaming_rule_flags(spark: SparkSession, source_dir: str, state_dir: str) -
     """Advance the streams, append newly flagged rows to the register, return flag counts."""
     store = SourceStore(spark, source_dir, state_dir)
     store.advance()
-    f = store.conformed().persist()
+    # The rules need no other feature than the supplier's number of awards.
+    rows = store.refresh()
+    f = rows.join(supplier_awards(rows), "supplier_name", "left").persist()
     register = f"{state_dir.rstrip('/')}/flag_register"
     flagged = (f.withColumn("anomaly_flag", rule_flag_expr()).where(F.col("anomaly_flag") != "Normal")
                .select("ocid", "award_id", "province", "category", "method", "supplier_name",

@@ -1,10 +1,13 @@
 """Incremental jobs equal the batch result and survive a restart."""
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tenderlens.operators.master import SOURCE_COLUMNS
 from tenderlens.plans import context as ctx
+from tenderlens.schemas import RAW_SCHEMAS
 from tenderlens.streaming import incremental as inc
 
 
@@ -88,3 +91,28 @@ def test_batches_follow_the_amount_of_data_not_the_number_of_files(spark, data_r
         assert {r.batch for r in files} == {0}
         if name in inc.TENDER_KEYS:
             assert len(files) == 4
+
+
+def test_store_keeps_the_columns_of_conformed_rows_only(spark, data_root, out_dir):
+    store = inc.SourceStore(spark, os.path.join(data_root, "sf0.001"), out_dir, buckets=4)
+    store.advance()
+    for name, columns in SOURCE_COLUMNS.items():
+        assert {*store.table(name).columns} - {"batch", "bucket"} == {*columns}
+
+
+def test_bucket_that_loses_all_its_rows_is_emptied(spark, out_dir):
+    """Made-up rows: an award counts by its large value until a contract of a small value without a period arrives."""
+    source, state = os.path.join(out_dir, "source"), os.path.join(out_dir, "state")
+
+    def arrive(name, rows):
+        fields = RAW_SCHEMAS[name].fieldNames()
+        spark.createDataFrame([[row.get(f) for f in fields] for row in rows], RAW_SCHEMAS[name]) \
+            .write.mode("append").parquet(os.path.join(source, f"{name}.parquet"))
+
+    arrive("awards", [{"id": "a", "main_ocid": "t", "value_amount": Decimal(600_000)}])
+    arrive("awards_suppliers", [{"awards_id": "a", "name": "Acme"}])
+    arrive("tenders", [{"ocid": "t", "tender_province": "Limpopo"}])
+    arrive("contracts", [])
+    assert _as_dict(inc.streaming_rule_flags(spark, source, state), ["rule_flag"], "rows") == {("Normal",): (1,)}
+    arrive("contracts", [{"id": "c", "main_ocid": "t", "value_amount": Decimal(100), "period_durationindays": 0}])
+    assert inc.streaming_rule_flags(spark, source, state).count() == 0
