@@ -6,6 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tenderlens.operators import quantiles
 from tenderlens.operators.quantiles import exact_quantiles, exact_quantile_values
 
 PROBS = [0.0, 0.2, 0.5, 0.8, 0.995, 1.0]
@@ -78,3 +79,15 @@ def test_quantiles_of_a_whole_table_read_it_once_per_pass(spark):
         assert found.first().median == 499.5
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_passes_over_a_whole_table_keep_their_few_ranks_in_few_tasks(spark, monkeypatch):
+    parts, materialize = [], quantiles.materialize
+    monkeypatch.setattr(quantiles, "materialize", lambda df: parts.append(df.rdd.getNumPartitions()) or materialize(df))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert exact_quantile_values(spark.range(1000).selectExpr("double(id) AS v"), "v", [0.5], exact_limit=50, buckets=8) == [499.5]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert parts and max(parts) < 10
