@@ -192,10 +192,11 @@ def gram_costs(asked: DataFrame, counts: DataFrame) -> DataFrame:
     """(lang, gram, cost, excess): negative log probability of each asked group's last character after the others.
 
     ``excess`` is how much more that is than under the model of toxic text.
+    Counts without a column ``toxic`` are of trusted text.
     Every order's counts, and the probabilities up to it, are written once, so
     that no step repeats the ones before it.
     """
-    orders = {ORDER: counts}
+    orders = {ORDER: counts if "toxic" in counts.columns else counts.withColumn("toxic", F.lit(False))}
     for order in range(ORDER, 1, -1):
         # A shorter group counts the different characters seen before it, not its occurrences.
         orders[order - 1] = written(orders[order].groupBy("toxic", "lang", F.substring("gram", 2, order - 1).alias("gram")).agg(
